@@ -59,21 +59,21 @@ def strip_ws(c) -> Column:
 def parse_date(text) -> Column:
     """A strict ``yyyy-MM-dd`` date: zero-padded, no day overflow, else null."""
     t = _col(text)
-    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def parse_double(text) -> Column:
     """A number with surrounding white space allowed, else null."""
-    return F.try_cast(strip_ws(text), "double")
+    return strip_ws(text).try_cast("double")
 
 
 def parse_float(text) -> Column:
     """Like ``parse_double`` but as a 32-bit float, as the ingest stores it."""
-    return F.try_cast(strip_ws(text), "float")
+    return strip_ws(text).try_cast("float")
 
 
 def parse_long(text) -> Column:
-    return F.try_cast(strip_ws(text), "bigint")
+    return strip_ws(text).try_cast("bigint")
 
 
 def symbol_from_file(file_name="file_name") -> Column:
