@@ -46,15 +46,18 @@ def gainer_allocations(prices: DataFrame, pairs: DataFrame, daily_budget: float)
                     "signal_rank", "trade_rank"))
 
 
-def value_positions(allocations: DataFrame, prices: DataFrame) -> DataFrame:
+def value_positions(allocations: DataFrame, prices: DataFrame, trade_dates: DataFrame | None = None) -> DataFrame:
     """Value each allocation at its symbol's factor on the trade date.
 
     Adds ``factor`` (null when unfilled), ``value`` (amount x factor, else
     0), ``filled``, ``unfilled`` (the amount when not filled, else 0) and
     ``reason`` ('no_bar' / 'no_factor', null when filled).  An allocation
-    meets every bar row of its symbol on the trade date.
+    meets every bar row of its symbol on the trade date.  ``trade_dates``
+    (calendar-sized, e.g. the pairs' trade dates) prunes the price side
+    before the shuffle; by default the allocations' own dates are used.
     """
-    trade_days = F.broadcast(allocations.select("trade_date").distinct())
+    days = trade_dates if trade_dates is not None else allocations.select("trade_date")
+    trade_days = F.broadcast(days.select("trade_date").distinct())
     quotes = (prices.join(trade_days, "trade_date", "left_semi")
               .select("trade_date", "symbol", P.factor().alias("factor"), F.lit(True).alias("has_bar")))
     filled = F.col("factor").isNotNull()
@@ -128,7 +131,7 @@ def unit_day_table(prices: DataFrame, pairs: DataFrame) -> DataFrame:
     row per calendar date, so it is broadcast freely.
     """
     alloc = gainer_allocations(prices, pairs, 1.0)
-    days = signal_day_results(value_positions(alloc, prices))
+    days = signal_day_results(value_positions(alloc, prices, pairs))
     return (pairs.join(days.select("signal_date", "value", "unfilled"), "signal_date", "left")
             .select("signal_date", "signal_rank", "trade_date", "trade_rank",
                     F.when(F.col("value").isNotNull(), 1).otherwise(0).alias("active"),

@@ -19,20 +19,27 @@ from pyspark.sql import functions as F
 def trading_calendar(bars: DataFrame, date_col: str = "trade_date") -> DataFrame:
     """``(trade_date, day_rank)`` with the newest date ranked 0, no gaps.
 
-    Distinct dates are ranked inside their year in parallel; a running
-    count over the per-year totals (one row per year) turns the in-year
-    rank into the global one, so no task ever holds the whole calendar.
+    The distinct dates are reduced with partial aggregation first; the
+    ranking window then runs in one task over one row per trading day,
+    a size bounded by the covered time span (about 252 rows a year), never
+    by the number of symbols or loads.
     """
     dates = (bars.select(F.col(date_col).alias("trade_date"))
-             .where(F.col("trade_date").isNotNull()).distinct()
-             .withColumn("year", F.year("trade_date")))
-    per_year = dates.groupBy("year").agg(F.count(F.lit(1)).alias("n"))
-    newer = Window.orderBy(F.desc("year")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_year.select("year", F.coalesce(F.sum("n").over(newer), F.lit(0)).alias("offset"))
-    in_year = Window.partitionBy("year").orderBy(F.desc("trade_date"))
-    ranked = dates.withColumn("rn", F.row_number().over(in_year))
-    return (ranked.join(F.broadcast(offsets), "year")
-            .select("trade_date", (F.col("offset") + F.col("rn") - 1).cast("int").alias("day_rank")))
+             .where(F.col("trade_date").isNotNull()).distinct())
+    newest_first = Window.orderBy(F.desc("trade_date"))
+    return dates.select("trade_date", (F.row_number().over(newest_first) - 1).cast("int").alias("day_rank"))
+
+
+def materialize(calendar: DataFrame) -> DataFrame:
+    """Compute the calendar once and cut its lineage with a reliable checkpoint.
+
+    Jobs use the calendar in several places (pairs, windows, ranks); one
+    small table in the shared checkpoint folder replaces re-deriving it from
+    the bars each time.
+    """
+    from ..session import checkpoint_root
+    checkpoint_root(calendar.sparkSession)
+    return calendar.checkpoint(eager=True)
 
 
 def latest_dates(calendar: DataFrame, n: int) -> DataFrame:

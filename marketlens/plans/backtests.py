@@ -31,7 +31,7 @@ def positions_for(prices: DataFrame, cal: DataFrame, daily_budget: float, tradin
     """Valued allocations of the window (all rules of the backtest)."""
     pairs = C.window_pairs(C.trading_day_pairs(cal, timing), trading_window)
     alloc = BT.gainer_allocations(prices, pairs, daily_budget)
-    return BT.value_positions(alloc, prices)
+    return BT.value_positions(alloc, prices, pairs)
 
 
 def backtest_for(prices: DataFrame, cal: DataFrame, daily_budget: float, trading_window: int,
@@ -108,7 +108,7 @@ def yearly_backtest(spark: SparkSession, tables_dir: str, daily_budget: float =
     cal = calendar(spark, tables_dir)
     prices = _prices(spark, tables_dir)
     pairs = C.trading_day_pairs(cal, "next_day").where(F.year("signal_date") == F.year("trade_date"))
-    days = BT.signal_day_results(BT.value_positions(BT.gainer_allocations(prices, pairs, daily_budget), prices))
+    days = BT.signal_day_results(BT.value_positions(BT.gainer_allocations(prices, pairs, daily_budget), prices, pairs))
     return BT.yearly_backtest(cal, days, daily_budget)
 
 
@@ -120,7 +120,7 @@ def tracked_momentum_backtest(spark: SparkSession, tables_dir: str, daily_budget
     bars = T.daily_bars(spark, tables_dir).withColumn("tsym", normalize_symbol("symbol"))
     kept = bars.join(tracked, "tsym", "left_semi").drop("tsym")
     prices = B.current_bars(kept).select(*PRICE_COLS)
-    return backtest_for(prices, C.trading_calendar(kept), daily_budget, trading_window)
+    return backtest_for(prices, C.materialize(C.trading_calendar(kept)), daily_budget, trading_window)
 
 
 # ---------------------------------------------------------------------------

@@ -26,7 +26,7 @@ def current(spark: SparkSession, tables_dir: str) -> DataFrame:
 def calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Every (symbol, date) pair has a current version, so the distinct dates
     # of the raw table are those of the current panel: skip the merge.
-    return C.trading_calendar(T.daily_bars(spark, tables_dir))
+    return C.materialize(C.trading_calendar(T.daily_bars(spark, tables_dir)))
 
 
 def merge_bar_versions(spark: SparkSession, tables_dir: str, panel_path: str | None = None) -> DataFrame:

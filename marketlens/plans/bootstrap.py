@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.sampling import poisson_weight
+
 from ..operators import bootstrap as BS
 from ..operators import calendar as C
 from .backtests import BUDGET, WINDOW, _prices, backtest_for

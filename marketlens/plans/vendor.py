@@ -229,24 +229,24 @@ def store_momentum_backtest(spark: SparkSession, tables_dir: str, daily_budget:
     Stored rows are used as they are: a (symbol, date) stored twice is two
     gainers and meets both rows when valued.
     """
-    from ..operators.calendar import trading_calendar
+    from ..operators.calendar import materialize, trading_calendar
     from .backtests import backtest_for
     prices = read_prices(spark, build_store(spark, tables_dir, store_path))
-    return backtest_for(prices, trading_calendar(prices), daily_budget, trading_window)
+    return backtest_for(prices, materialize(trading_calendar(prices)), daily_budget, trading_window)
 
 
 def vendor_scenario_reports(spark: SparkSession, tables_dir: str, output_path: str | None = None,
                             overwrite: bool = False, store_path: str | None = None) -> DataFrame:
     """Ingest into the store, then backtest, benchmark and report every valid
     scenario on the stored prices; returns the written reports read back."""
-    from ..operators.calendar import trading_calendar
+    from ..operators.calendar import materialize, trading_calendar
     from ..operators.report import render_report
     from ..operators.scenarios import valid_scenarios
     from ..sources.report_files import read_reports, write_reports
     from .scenarios import scenario_summaries
     prices = read_prices(spark, build_store(spark, tables_dir, store_path))
     valid = valid_scenarios(T.scenarios(spark, tables_dir))
-    report = render_report(scenario_summaries(prices, trading_calendar(prices), valid))
+    report = render_report(scenario_summaries(prices, materialize(trading_calendar(prices)), valid))
     path = output_path or scratch_path(spark, "vendor_reports")
     write_reports(report, path, "overwrite" if overwrite else "error")
     return read_reports(spark, path)
