@@ -4,10 +4,10 @@ Input lines are ``(download_id, file_name, line_no, line, landed_at)``, one
 row per text line of a landed ``<SYMBOL>.csv`` file; a file landed twice
 repeats its rows, so a line is identified by ``(download_id, line_no)``.
 
-Every rule is a built-in column expression evaluated in one narrow pass;
-the only shuffles are the de-duplication of repeated lines (on the
-fine-grained line key) and the join to the download log on
-``download_id`` (one file's lines per key, so no key is hot).
+Every rule is a built-in column expression evaluated in one narrow pass.
+The lines are shuffled once, hash-partitioned by ``download_id`` (one
+file's lines per key, so no key is hot); that partitioning serves both the
+de-duplication of repeated lines and the join to the download log.
 """
 
 from __future__ import annotations
@@ -21,8 +21,14 @@ ENRICHED_COLUMNS = ("download_id", "line_no", "trade_date", *V.VENDOR_FIELDS, "s
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (download_id, line_no); the line without a trailing CR."""
-    return (lines.dropDuplicates(["download_id", "line_no"])
+    """One row per (download_id, line_no); the line without a trailing CR.
+
+    Lines are hash-partitioned once by ``download_id`` (one file's lines per
+    key, never a hot key): that partitioning serves both the de-duplication
+    and a later join to the download log, so the largest table is shuffled
+    only once.
+    """
+    return (lines.repartition("download_id").dropDuplicates(["download_id", "line_no"])
             .withColumn("line", V.strip_cr("line")))
 
 
