@@ -19,6 +19,11 @@ STORE_SCHEMA = ", ".join(
     [f"{c} string" for c in V.VENDOR_FIELDS]
     + ["stock string", "change float", "download_id bigint", "line_no int", "symbol string"])
 
+# Columns of stored rows as the store is read back.
+STORED_ROW_SCHEMA = ", ".join(
+    ["download_id bigint", "line_no int", "trade_date date"]
+    + [f"{c} string" for c in V.VENDOR_FIELDS] + ["stock string", "change float"])
+
 _CSV = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
         "emptyValue": "", "nullValue": ""}
 
@@ -36,7 +41,11 @@ def write_store(enriched: DataFrame, path: str, mode: str = "overwrite") -> None
 
 
 def read_store_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The stored rows with the enriched columns (typed trade_date added)."""
+    """The stored rows with the enriched columns (typed trade_date added);
+    no rows when nothing was ever stored at ``path``."""
+    from .panel_store import path_exists
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], STORED_ROW_SCHEMA)
     df = spark.read.schema(STORE_SCHEMA).options(**_CSV).csv(path)
     return df.select("download_id", "line_no", V.parse_date("timestamp").alias("trade_date"),
                      *V.VENDOR_FIELDS, "stock", "change")

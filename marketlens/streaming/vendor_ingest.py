@@ -1,12 +1,19 @@
 """Ingest landed vendor lines continuously and keep the symbol store current.
 
-Per micro-batch the new lines are enriched and upserted into an enriched
-line table keyed by (download_id, line_no) and partitioned by stock, so a
-file whose lines span batches, or that lands twice, counts each line once.
-Then, for every stock the batch touched, the store's download is chosen
-again from all of that stock's enriched lines (latest request wins, not
-latest landing) and only those stocks' folders are rewritten.  Every step
-is idempotent, so replaying a batch after a restart changes nothing.
+State next to the store, both append-only per micro-batch:
+
+* ``lines/`` - enriched lines of each batch, partitioned by a bucket of the
+  download id and the batch id (a replayed batch rewrites only its own
+  folders);
+* ``candidates/`` - one row per (stock, download) that yielded lines.
+
+Per batch, the stocks it touched choose their download again from all
+candidates (latest request wins, not latest landing); the lines of the
+chosen downloads are read back - the join on the bucket lets Spark prune
+every other bucket - de-duplicated (a file may land twice or span batches)
+and written to the store, replacing only those stocks' folders.  No step
+rewrites data of stocks or downloads the batch did not touch, so a hot
+ticker costs no more per batch than its own new lines.
 """
 
 from __future__ import annotations
@@ -16,28 +23,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import vendor as VO
-from ..session import scratch_path
-from ..sources.panel_store import upsert_latest
+from ..session import checkpoint_root, scratch_path
+from ..sources.panel_store import path_exists
 from ..sources.symbol_store import read_store_rows, write_store
 from ..sources.tables import read_table, table_path
 from .common import parquet_stream, run_until_caught_up
 
+BUCKETS = 64
+
+
+def _bucket(col: str = "download_id"):
+    return F.pmod(F.col(col), F.lit(BUCKETS)).cast("int")
+
 
-def apply_batch(spark: SparkSession, batch: DataFrame, downloads: DataFrame, lines_path: str,
-                store_path: str) -> None:
-    enriched = VO.enrich(VO.classify_lines(batch, downloads)).withColumn("part", F.col("stock"))
-    upsert_latest(spark, lines_path, enriched, key_cols=("download_id", "line_no"),
-                  version_col="requested_at", partition_col="part")
-    touched = F.broadcast(enriched.select("part").distinct())
-    rows = spark.read.parquet(lines_path).join(touched, "part", "left_semi").drop("part")
-    write_store(VO.store_rows(rows), store_path)
+def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, downloads: DataFrame,
+                state_path: str, store_path: str) -> None:
+    checkpoint_root(spark)
+    lines_path, cand_path = f"{state_path}/lines", f"{state_path}/candidates"
+    enriched = (VO.enrich(VO.classify_lines(batch, downloads))
+                .withColumn("bucket", _bucket()).withColumn("batch", F.lit(int(batch_id)))
+                .checkpoint(eager=True))
+    (enriched.sortWithinPartitions("bucket", "download_id", "line_no")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket", "batch").parquet(lines_path))
+    (enriched.select("stock", "download_id", "requested_at", "batch").distinct()
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch").parquet(cand_path))
+    if not path_exists(spark, cand_path):
+        return
+    touched = enriched.select("stock").distinct()
+    cands = spark.read.parquet(cand_path).join(touched, "stock", "left_semi").drop("batch").distinct()
+    winners = VO.choose_store_downloads(cands).select("download_id").withColumn("bucket", _bucket())
+    rows = (spark.read.parquet(lines_path).join(winners, ["bucket", "download_id"], "left_semi")
+            .dropDuplicates(["download_id", "line_no"]).drop("bucket", "batch"))
+    write_store(rows, store_path)
 
 
-def start_vendor_ingest(spark: SparkSession, source_path: str, downloads: DataFrame, lines_path: str,
+def start_vendor_ingest(spark: SparkSession, source_path: str, downloads: DataFrame, state_path: str,
                         store_path: str, checkpoint_path: str, max_files_per_trigger: int | None = 1,
                         available_now: bool = True) -> StreamingQuery:
     writer = (parquet_stream(spark, source_path, max_files_per_trigger).writeStream
-              .foreachBatch(lambda batch, _id: apply_batch(spark, batch, downloads, lines_path, store_path))
+              .foreachBatch(lambda batch, batch_id: apply_batch(spark, batch, batch_id, downloads,
+                                                                state_path, store_path))
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -49,5 +76,5 @@ def stream_ingest_vendor_lines(spark: SparkSession, tables_dir: str, work_path:
     store = f"{base}/store"
     downloads = read_table(spark, tables_dir, "downloads")
     run_until_caught_up(start_vendor_ingest(spark, table_path(tables_dir, "vendor_lines"), downloads,
-                                            f"{base}/lines", store, f"{base}/checkpoint"))
+                                            f"{base}/state", store, f"{base}/checkpoint"))
     return read_store_rows(spark, store)

@@ -131,9 +131,21 @@ def test_allocation_stream_revises_signal_dates(spark, small_dir, tmp_path):
     assert ok, why
 
 
-def test_vendor_stream_equals_store_refresh(spark, small_dir):
-    got = _rows(vendor_ingest.stream_ingest_vendor_lines(spark, small_dir))
-    ok, why = rows_match(got, _rows(vendor.refresh_symbol_store(spark, small_dir)))
+def test_vendor_stream_equals_store_refresh(spark, small_dir, tmp_path):
+    expected = _rows(vendor.refresh_symbol_store(spark, small_dir))
+    ok, why = rows_match(_rows(vendor_ingest.stream_ingest_vendor_lines(spark, small_dir)), expected)
+    assert ok, why
+    # files landing over three batches in landing order, a file's lines possibly split
+    land = tmp_path / "land"
+    land.mkdir()
+    for src, dst in _land_in_batches(spark, os.path.join(small_dir, "vendor_lines.parquet"), str(land),
+                                     "landed_at", 3):
+        shutil.copyfile(src, dst)
+    work = str(tmp_path / "work")
+    downloads = spark.read.parquet(os.path.join(small_dir, "downloads.parquet"))
+    vendor_ingest.start_vendor_ingest(spark, str(land / "load*.parquet"), downloads, work + "/state",
+                                      work + "/store", work + "/ck").awaitTermination()
+    ok, why = rows_match(_rows(vendor.read_store_rows(spark, work + "/store")), expected)
     assert ok, why
 
 
