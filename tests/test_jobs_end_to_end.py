@@ -169,3 +169,27 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, small_dir):
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     plan = _plan(bars.filter_date_range(spark, small_dir))
     assert "PushedFilters: [IsNotNull(trade_date), GreaterThan(trade_date" in plan
+
+
+def test_many_trial_percentiles_match_brute_force(spark, small_dir):
+    from marketlens.operators import bootstrap as BS
+    rows = scenarios.approx_bootstrap_trials(spark, small_dir, trials=20).collect()
+    exact = {r.scenario_id: r for r in scenarios.compare_scenarios(spark, small_dir).collect()}
+    for r in rows:
+        if r.trial == 0:
+            e = exact[r.scenario_id]
+            assert r.draws == e.draws and r.p50 == pytest.approx(e.p50) and r.p99 == pytest.approx(e.p99)
+    # brute force for one window and trial 7: expand every value by its weight
+    prices, cal = backtests._prices(spark, small_dir), bars.calendar(spark, small_dir)
+    days = BS.day_mean_factors(prices, cal)
+    win = 300
+    w = {r.trade_date: r.weight for r in BS.bootstrap_weights(days.select("trade_date"), [7]).collect()}
+    vals = sorted(v for r in days.where(F.col("day_rank") < win).collect() for v in [r.mean_factor] * w[r.trade_date])
+    got = BS.prefix_window_percentiles(days, spark.createDataFrame([(win,)], "win int"), [7]).first()
+    n = len(vals)
+    assert got.draws == n
+    for p, v in zip((0.99, 0.75, 0.5, 0.25), (got.p99, got.p75, got.p50, got.p25)):
+        h = p * (n - 1)
+        k = int(h)
+        expect = vals[k] + (h - k) * (vals[min(k + 1, n - 1)] - vals[k])
+        assert v == pytest.approx(expect)
