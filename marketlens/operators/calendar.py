@@ -47,6 +47,16 @@ def latest_dates(calendar: DataFrame, n: int) -> DataFrame:
     return calendar.where(F.col("day_rank") < F.lit(int(n))).select("trade_date")
 
 
+def window_start(calendar: DataFrame, n) -> "F.Column":
+    """The oldest date of the ``n`` newest calendar dates, as a scalar subquery.
+
+    Filtering bars with ``trade_date >= window_start`` lets the optimizer
+    push the window below the version merge and into the scan, so jobs on
+    the newest dates never aggregate the rest of the history.
+    """
+    return calendar.where(F.col("day_rank") < F.lit(n)).agg(F.min("trade_date")).scalar()
+
+
 def window_prices(bars: DataFrame, calendar: DataFrame, n: int) -> DataFrame:
     """All bars dated on the ``n`` newest calendar dates (a broadcast semi join)."""
     window = F.broadcast(calendar.where(F.col("day_rank") < F.lit(int(n))).select("trade_date"))

@@ -26,9 +26,15 @@ ROLLING_WINDOW = 250
 PRICE_COLS = ("symbol", "trade_date", "open", "adj_close")
 
 
+def in_window(prices: DataFrame, cal: DataFrame, trading_window: int) -> DataFrame:
+    """Bars from the window's oldest date on (pushed below the version merge)."""
+    return prices.where(F.col("trade_date") >= C.window_start(cal, int(trading_window)))
+
+
 def positions_for(prices: DataFrame, cal: DataFrame, daily_budget: float, trading_window: int,
                   timing: str = "next_day") -> DataFrame:
     """Valued allocations of the window (all rules of the backtest)."""
+    prices = in_window(prices, cal, trading_window)
     pairs = C.window_pairs(C.trading_day_pairs(cal, timing), trading_window)
     alloc = BT.gainer_allocations(prices, pairs, daily_budget)
     return BT.value_positions(alloc, prices, pairs)
@@ -50,8 +56,9 @@ def _prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_allocations(spark: SparkSession, tables_dir: str, daily_budget: float = BUDGET,
                       trading_window: int = WINDOW) -> DataFrame:
-    pairs = C.window_pairs(C.trading_day_pairs(calendar(spark, tables_dir), "next_day"), trading_window)
-    return (BT.gainer_allocations(_prices(spark, tables_dir), pairs, daily_budget)
+    cal = calendar(spark, tables_dir)
+    pairs = C.window_pairs(C.trading_day_pairs(cal, "next_day"), trading_window)
+    return (BT.gainer_allocations(in_window(_prices(spark, tables_dir), cal, trading_window), pairs, daily_budget)
             .select("signal_date", "symbol", "trade_date", "amount"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators import bootstrap as BS
 from ..operators import calendar as C
-from .backtests import BUDGET, WINDOW, _prices, backtest_for
+from .backtests import BUDGET, WINDOW, _prices, backtest_for, in_window
 from .bars import calendar
 from .sql import CALENDAR, CURRENT_BARS, VALUED_BARS, momentum_positions, with_ctes
 
@@ -25,7 +25,8 @@ TRIALS = 200
 def equal_weight_value(spark: SparkSession, tables_dir: str, trading_window: int = WINDOW,
                        capital: float = 1.0) -> DataFrame:
     cal = calendar(spark, tables_dir)
-    return BS.equal_weight_value(_prices(spark, tables_dir), C.latest_dates(cal, trading_window), capital)
+    prices = in_window(_prices(spark, tables_dir), cal, trading_window)
+    return BS.equal_weight_value(prices, C.latest_dates(cal, trading_window), capital)
 
 
 def bootstrap_weights(spark: SparkSession, tables_dir: str, trials: int = WEIGHT_TRIALS,
@@ -40,7 +41,7 @@ def _draws(spark: SparkSession, tables_dir: str, daily_budget: float, trading_wi
     prices = _prices(spark, tables_dir)
     capital = backtest_for(prices, cal, daily_budget, trading_window).select("invested").scalar()
     window = C.latest_dates(cal, trading_window)
-    ew = BS.equal_weight_value(prices, window, 1.0)
+    ew = BS.equal_weight_value(in_window(prices, cal, trading_window), window, 1.0)
     draws = (BS.bootstrap_weights(ew.select("trade_date"), trials, seed)
              .join(F.broadcast(ew.select("trade_date", F.col("value").alias("unit_value"))), "trade_date")
              .withColumn("value", F.col("unit_value") * capital))
