@@ -175,8 +175,11 @@ def scenario_backtests(scenarios: DataFrame, calendar: DataFrame, unit_days: Dat
     cal = F.broadcast(calendar.select(F.col("trade_date").alias("period_start"),
                                       F.col("day_rank").alias("start_rank")))
     newest = calendar.where(F.col("day_rank") == 0).select("trade_date").scalar()
+    # the oldest signal rank that has a partner: the oldest date under
+    # next-day timing, the one before it under look-ahead timing
+    max_signal = max_rank if timing == "next_day" else max_rank - 1
     keyed = (scenarios
-             .withColumn("signal_rank", F.least(last_signal_rank("trading_window", timing), max_rank))
+             .withColumn("signal_rank", F.least(last_signal_rank("trading_window", timing), max_signal))
              .withColumn("start_rank", F.least(F.col("trading_window") - 1, max_rank)))
     out = (keyed.join(cum, "signal_rank", "left").join(cal, "start_rank", "left")
            .withColumn("active_days", F.coalesce("cum_active", F.lit(0)).cast("bigint")))

@@ -203,3 +203,10 @@ SELECT CAST(c.year AS INTEGER) AS year, c.period_start, c.period_end,
 FROM (SELECT year(trade_date) AS year, min(trade_date) AS period_start, max(trade_date) AS period_end
       FROM cal GROUP BY 1) c LEFT JOIN per_year p USING (year)
 """
+
+TRACKED_MOMENTUM_BACKTEST_SQL = with_ctes(
+    "tracked_bars AS (SELECT * FROM daily_bars WHERE upper(trim(symbol)) IN "
+    "(SELECT upper(trim(symbol)) FROM tickers WHERE tracked))",
+    CURRENT_BARS.replace("FROM daily_bars", "FROM tracked_bars"), VALUED_BARS,
+    CALENDAR.replace("FROM daily_bars", "FROM tracked_bars"),
+    momentum_positions(BUDGET, WINDOW)) + _summary_sql(BUDGET, WINDOW)

@@ -218,6 +218,25 @@ FROM enriched WHERE (stock, download_id) IN (SELECT (stock, download_id) FROM ch
 """
 
 
+_STORE_ROWS = "WITH " + _LINES + r""",
+enriched AS (
+  SELECT download_id, line_no, d AS trade_date, f[1] AS "timestamp", f[2] AS open, f[3] AS high, f[4] AS low,
+         f[5] AS close, f[6] AS adjusted_close, f[7] AS volume, f[8] AS dividend_amount,
+         f[9] AS split_coefficient, upper(regexp_replace(file_name, '\.csv$', '')) AS stock,
+         CAST(TRY_CAST(trim(f[6], ' 	') AS FLOAT) - TRY_CAST(trim(f[2], ' 	') AS FLOAT) AS FLOAT) AS change,
+         requested_at
+  FROM classified WHERE reason IS NULL
+),
+chosen AS (SELECT stock, arg_max(download_id, (requested_at, download_id)) AS download_id FROM enriched GROUP BY stock),
+store AS (SELECT * FROM enriched WHERE (stock, download_id) IN (SELECT (stock, download_id) FROM chosen)),
+cur AS (
+  SELECT trade_date, stock AS symbol, TRY_CAST(trim(open, ' 	') AS DOUBLE) AS open,
+         TRY_CAST(trim(adjusted_close, ' 	') AS DOUBLE) AS adj_close
+  FROM store
+)"""
+
+READ_SYMBOL_STORE_SQL = _STORE_ROWS + "\nSELECT trade_date, symbol, open, adj_close FROM cur"
+
 # ---------------------------------------------------------------------------
 # Jobs on prices read back from the store (the original job's input).
 # ---------------------------------------------------------------------------
@@ -250,3 +269,13 @@ def vendor_scenario_reports(spark: SparkSession, tables_dir: str, output_path: s
     path = output_path or scratch_path(spark, "vendor_reports")
     write_reports(report, path, "overwrite" if overwrite else "error")
     return read_reports(spark, path)
+
+
+def _store_backtest_sql() -> str:
+    from .backtests import BUDGET, WINDOW, _summary_sql
+    from .sql import CALENDAR, VALUED_BARS, momentum_positions
+    return (_STORE_ROWS + ",\n" + VALUED_BARS + ",\n" + CALENDAR.replace("FROM daily_bars", "FROM cur") + ",\n"
+            + momentum_positions(BUDGET, WINDOW) + _summary_sql(BUDGET, WINDOW))
+
+
+STORE_MOMENTUM_BACKTEST_SQL = _store_backtest_sql()

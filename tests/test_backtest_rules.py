@@ -167,11 +167,12 @@ def test_scenarios_in_one_plan_match_single_runs(spark, prices):
     cal = C.trading_calendar(prices)
     sc = spark.createDataFrame([("a", 100.0, 4), ("b", 10.0, 2), ("c", 5.0, 99)],
                                "scenario_id string, daily_budget double, trading_window int")
-    unit = BT.unit_day_table(prices, C.trading_day_pairs(cal))
-    got = {r.scenario_id: r for r in BT.scenario_backtests(sc, cal, unit).collect()}
-    for sid, b, n in [("a", 100.0, 4), ("b", 10.0, 2), ("c", 5.0, 99)]:
-        one = backtest_for(prices, cal, b, n).first()
-        assert got[sid].active_days == one.active_days
-        assert got[sid].gross_return == pytest.approx(one.gross_return)
-        assert got[sid].unfilled == pytest.approx(one.unfilled)
-        assert got[sid].period_start == one.period_start
+    for timing in ("next_day", "lookahead"):
+        unit = BT.unit_day_table(prices, C.trading_day_pairs(cal, timing))
+        got = {r.scenario_id: r for r in BT.scenario_backtests(sc, cal, unit, timing).collect()}
+        for sid, b, n in [("a", 100.0, 4), ("b", 10.0, 2), ("c", 5.0, 99)]:
+            one = backtest_for(prices, cal, b, n, timing).first()
+            assert got[sid].active_days == one.active_days, (timing, sid)
+            assert got[sid].gross_return == pytest.approx(one.gross_return)
+            assert got[sid].unfilled == pytest.approx(one.unfilled)
+            assert got[sid].period_start == one.period_start
