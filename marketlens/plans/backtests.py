@@ -51,11 +51,13 @@ def backtest_for(prices: DataFrame, cal: DataFrame, daily_budget: float, trading
 
 
 def _prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current bars with the columns the backtest reads."""
     return current(spark, tables_dir).select(*PRICE_COLS)
 
 
 def daily_allocations(spark: SparkSession, tables_dir: str, daily_budget: float = BUDGET,
                       trading_window: int = WINDOW) -> DataFrame:
+    """Each signal date's budget split over its gainers, to trade on the next date."""
     cal = calendar(spark, tables_dir)
     pairs = C.window_pairs(C.trading_day_pairs(cal, "next_day"), trading_window)
     return (BT.gainer_allocations(in_window(_prices(spark, tables_dir), cal, trading_window), pairs, daily_budget)
@@ -64,18 +66,21 @@ def daily_allocations(spark: SparkSession, tables_dir: str, daily_budget: float
 
 def position_values(spark: SparkSession, tables_dir: str, daily_budget: float = BUDGET,
                     trading_window: int = WINDOW) -> DataFrame:
+    """Every allocation valued at its symbol's growth on the trade date."""
     pos = positions_for(_prices(spark, tables_dir), calendar(spark, tables_dir), daily_budget, trading_window)
     return pos.select("signal_date", "symbol", "trade_date", "amount", "factor", "value", "filled")
 
 
 def daily_portfolio_value(spark: SparkSession, tables_dir: str, daily_budget: float = BUDGET,
                           trading_window: int = WINDOW) -> DataFrame:
+    """Per trade date: invested, value at the close and unfilled amount."""
     pos = positions_for(_prices(spark, tables_dir), calendar(spark, tables_dir), daily_budget, trading_window)
     return BT.daily_portfolio_value(pos)
 
 
 def unfilled_allocations(spark: SparkSession, tables_dir: str, daily_budget: float = BUDGET,
                          trading_window: int = WINDOW) -> DataFrame:
+    """Allocations that could not be filled, with the reason."""
     pos = positions_for(_prices(spark, tables_dir), calendar(spark, tables_dir), daily_budget, trading_window)
     return (pos.where(~F.col("filled"))
             .select("signal_date", "symbol", "trade_date", "amount", "reason"))
@@ -96,6 +101,7 @@ def momentum_backtest_lookahead(spark: SparkSession, tables_dir: str, daily_budg
 
 def symbol_attribution(spark: SparkSession, tables_dir: str, daily_budget: float = BUDGET,
                        trading_window: int = WINDOW) -> DataFrame:
+    """The backtest broken down by symbol: allocations, amounts, value, unfilled."""
     pos = positions_for(_prices(spark, tables_dir), calendar(spark, tables_dir), daily_budget, trading_window)
     return BT.symbol_attribution(pos)
 
@@ -107,11 +113,13 @@ def unit_days(prices: DataFrame, cal: DataFrame, timing: str = "next_day") -> Da
 
 def rolling_backtest(spark: SparkSession, tables_dir: str, daily_budget: float = BUDGET,
                      trading_window: int = ROLLING_WINDOW) -> DataFrame:
+    """The backtest over a window of ``trading_window`` dates ending at every date."""
     cal = calendar(spark, tables_dir)
     return BT.rolling_backtest(cal, unit_days(_prices(spark, tables_dir), cal), trading_window, daily_budget)
 
 
 def yearly_backtest(spark: SparkSession, tables_dir: str, daily_budget: float = BUDGET) -> DataFrame:
+    """The backtest run separately inside each calendar year."""
     cal = calendar(spark, tables_dir)
     prices = _prices(spark, tables_dir)
     pairs = C.trading_day_pairs(cal, "next_day").where(F.year("signal_date") == F.year("trade_date"))

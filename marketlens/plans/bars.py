@@ -20,12 +20,16 @@ WINDOW = 1000
 
 
 def current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current bars: the latest load of each (symbol, trade_date)."""
     return B.current_bars(T.daily_bars(spark, tables_dir))
 
 
 def calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # Every (symbol, date) pair has a current version, so the distinct dates
-    # of the raw table are those of the current panel: skip the merge.
+    """The shared calendar of the bar table, computed once and checkpointed.
+
+    Every (symbol, date) pair has a current version, so the distinct dates
+    of the raw table are those of the current panel: the merge is skipped.
+    """
     return C.materialize(C.trading_calendar(T.daily_bars(spark, tables_dir)))
 
 
@@ -44,68 +48,84 @@ def merge_bar_versions(spark: SparkSession, tables_dir: str, panel_path: str | N
 
 
 def duplicate_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(symbol, trade_date) pairs loaded more than once, with repeat and version counts."""
     return B.duplicate_bars(T.daily_bars(spark, tables_dir))
 
 
 def bad_price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current bars that cannot be valued: null or NaN prices, or a zero open."""
     return B.bad_price_bars(current(spark, tables_dir))
 
 
 def bar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shared calendar dates inside each symbol's history on which it has no bar."""
     return B.bar_gaps(current(spark, tables_dir), calendar(spark, tables_dir))
 
 
 def symbol_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's history span and bar count, checked against the ticker list."""
     return B.symbol_coverage(current(spark, tables_dir), T.tickers(spark, tables_dir))
 
 
 def filter_date_range(spark: SparkSession, tables_dir: str, start: str = "2015-01-01",
                       end: str = "2020-01-01") -> DataFrame:
+    """All loaded rows dated strictly between two dates (both bounds exclusive)."""
     return B.filter_date_range(T.daily_bars(spark, tables_dir), start, end).select(*B.BAR_COLUMNS)
 
 
 def lookback_years(spark: SparkSession, tables_dir: str, anchor: str = "2024-02-29", years: int = 3) -> DataFrame:
+    """All loaded rows dated strictly inside the given years before an anchor date."""
     return B.lookback_years(T.daily_bars(spark, tables_dir), anchor, years).select(*B.BAR_COLUMNS)
 
 
 def daily_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each current bar's open-to-adjusted-close change and growth factor."""
     return B.daily_changes(current(spark, tables_dir))
 
 
 def daily_gainers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current bars that gained, with each one's share of its day's total gain."""
     return B.daily_gainers(current(spark, tables_dir))
 
 
 def daily_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trading date: bars that gained, lost, stayed flat or could not be priced."""
     return B.daily_breadth(current(spark, tables_dir))
 
 
 def top_gainers_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three largest gainers of each trading date by price change."""
     return B.top_gainers_per_day(current(spark, tables_dir), 3)
 
 
 def daily_cross_section(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per trading date with its bars as a list ordered by symbol."""
     return B.daily_cross_section(current(spark, tables_dir))
 
 
 def trading_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shared trading calendar ranked newest first (rank 0)."""
     return calendar(spark, tables_dir)
 
 
 def latest_dates(spark: SparkSession, tables_dir: str, n: int = WINDOW) -> DataFrame:
+    """The newest ``n`` calendar dates, or all if there are fewer."""
     return C.latest_dates(calendar(spark, tables_dir), n)
 
 
 def window_prices(spark: SparkSession, tables_dir: str, n: int = WINDOW) -> DataFrame:
+    """Current bars on the newest ``n`` calendar dates, prices unchanged."""
     cur = current(spark, tables_dir).select("symbol", "trade_date", "open", "adj_close")
     return C.window_prices(cur, calendar(spark, tables_dir), n).select("symbol", "trade_date", "open", "adj_close")
 
 
 def trading_day_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each calendar date paired with the next newer one, the day its signal trades."""
     return C.trading_day_pairs(calendar(spark, tables_dir), "next_day")
 
 
 def trading_day_pairs_lookahead(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each calendar date paired with the next older one (the original timing)."""
     return C.trading_day_pairs(calendar(spark, tables_dir), "lookahead")
 
 

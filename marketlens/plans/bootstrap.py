@@ -24,6 +24,7 @@ TRIALS = 200
 
 def equal_weight_value(spark: SparkSession, tables_dir: str, trading_window: int = WINDOW,
                        capital: float = 1.0) -> DataFrame:
+    """Per window date: value of ``capital`` split evenly over its valued bars."""
     cal = calendar(spark, tables_dir)
     prices = in_window(_prices(spark, tables_dir), cal, trading_window)
     return BS.equal_weight_value(prices, C.latest_dates(cal, trading_window), capital)
@@ -31,6 +32,7 @@ def equal_weight_value(spark: SparkSession, tables_dir: str, trading_window: int
 
 def bootstrap_weights(spark: SparkSession, tables_dir: str, trials: int = WEIGHT_TRIALS,
                       seed: int = SEED) -> DataFrame:
+    """How often each calendar date is drawn in each trial (zeros included)."""
     return BS.bootstrap_weights(calendar(spark, tables_dir).select("trade_date"), trials, seed)
 
 
@@ -50,6 +52,7 @@ def _draws(spark: SparkSession, tables_dir: str, daily_budget: float, trading_wi
 
 def bootstrap_draws(spark: SparkSession, tables_dir: str, daily_budget: float = BUDGET,
                     trading_window: int = WINDOW, trial: int = 0, seed: int = SEED) -> DataFrame:
+    """The draw table of one trial: each window date's value at the capital and its weight."""
     _, draws = _draws(spark, tables_dir, daily_budget, trading_window, [trial], seed)
     return draws.select("trial", "trade_date", "value", "weight")
 

@@ -9,7 +9,6 @@ the checkpoint root unless a path is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import vendor as VO
 from ..session import scratch_path
@@ -22,22 +21,27 @@ def _lines(spark, tables_dir):
 
 
 def classified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct landed lines with the first ingest rule each breaks (null when kept)."""
     return VO.classify_lines(_lines(spark, tables_dir), T.downloads(spark, tables_dir))
 
 
 def enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept lines as enriched rows (the original job's stored line format)."""
     return VO.enrich(classified(spark, tables_dir))
 
 
 def keep_well_formed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines with exactly nine fields as the vendor reader counts them."""
     return VO.keep_well_formed(VO.distinct_lines(_lines(spark, tables_dir))).select("download_id", "line_no", "line")
 
 
 def drop_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines without header lines, wherever the headers occur."""
     return VO.drop_headers(VO.distinct_lines(_lines(spark, tables_dir))).select("download_id", "line_no", "line")
 
 
 def tracked_vendor_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the landed files of tracked tickers, tagged with the symbol."""
     return VO.tracked_lines(_lines(spark, tables_dir), T.tickers(spark, tables_dir))
 
 
@@ -54,10 +58,12 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str, output_path: str
 
 
 def ingest_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per download: lines kept and lines rejected for each reason."""
     return VO.quality_report(classified(spark, tables_dir))
 
 
 def parse_vendor_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed bars of every parseable data line, with no date-range filter."""
     return VO.parse_bars(_lines(spark, tables_dir), T.downloads(spark, tables_dir))
 
 
@@ -67,14 +73,17 @@ def parse_vendor_bars_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def adjustment_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars whose adjusted close differs between downloads, with the latest value."""
     return VO.adjustment_restatements(parse_vendor_bars(spark, tables_dir))
 
 
 def latest_download_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per requested symbol: request counts and its latest successful download."""
     return VO.latest_download_per_symbol(T.downloads(spark, tables_dir))
 
 
 def download_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tracked ticker with its request counts and last successful request."""
     return VO.download_coverage(T.downloads(spark, tables_dir), T.tickers(spark, tables_dir))
 
 
