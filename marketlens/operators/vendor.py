@@ -179,7 +179,10 @@ def choose_store_downloads(enriched: DataFrame) -> DataFrame:
     """Per stock, the download whose rows the store keeps: the latest
     request (ties to the larger id) among downloads with enriched rows."""
     best = F.max(F.struct("requested_at", "download_id"))
-    return (enriched.groupBy("stock").agg(best.alias("_b"))
+    # collapse lines to one row per download with a hash aggregate first, so
+    # the struct comparison (a sort-based aggregate) sees downloads, not lines
+    per_download = enriched.select("stock", "download_id", "requested_at").distinct()
+    return (per_download.groupBy("stock").agg(best.alias("_b"))
             .select("stock", F.col("_b.download_id").alias("download_id"),
                     F.col("_b.requested_at").alias("requested_at")))
 
