@@ -265,3 +265,22 @@ def scenario_daily_values(scenarios: DataFrame, calendar: DataFrame, unit_days:
     return (expanded.join(active, "signal_rank")
             .select("scenario_id", "trade_date", b.alias("invested"),
                     (F.col("value") * b).alias("value"), (F.col("unfilled") * b).alias("unfilled")))
+
+
+def window_sensitivity(calendar: DataFrame, unit_days: DataFrame) -> DataFrame:
+    """Next-day backtest ratios for every window length 1..(calendar size).
+
+    A window of N newest dates uses signal ranks 1..N-1, i.e. the prefix sums
+    at signal rank N-1; matching each calendar date (rank N-1) with that
+    prefix gives every window in one equi-join on calendar-sized tables.
+    Ratios are per unit invested, so they do not depend on the budget.
+    """
+    cum = F.broadcast(unit_prefix_sums(unit_days).withColumnRenamed("signal_rank", "day_rank"))
+    out = calendar.join(cum, "day_rank", "left")
+    active = F.coalesce("cum_active", F.lit(0)).cast("bigint")
+    return out.select(
+        (F.col("day_rank") + 1).cast("int").alias("trading_window"),
+        F.col("trade_date").alias("period_start"),
+        active.alias("active_days"),
+        F.when(active > 0, F.col("cum_value") / active).alias("return_ratio"),
+        F.when(active > 0, F.col("cum_unfilled") / active).alias("unfilled_share"))

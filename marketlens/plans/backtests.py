@@ -118,6 +118,16 @@ def rolling_backtest(spark: SparkSession, tables_dir: str, daily_budget: float =
     return BT.rolling_backtest(cal, unit_days(_prices(spark, tables_dir), cal), trading_window, daily_budget)
 
 
+def window_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Return per unit invested, and the unfilled share, for every window length.
+
+    Shows how the momentum rule's result depends on how many of the newest
+    trading dates it runs over; the original job compared two such windows.
+    """
+    cal = calendar(spark, tables_dir)
+    return BT.window_sensitivity(cal, unit_days(_prices(spark, tables_dir), cal))
+
+
 def yearly_backtest(spark: SparkSession, tables_dir: str, daily_budget: float = BUDGET) -> DataFrame:
     """The backtest run separately inside each calendar year."""
     cal = calendar(spark, tables_dir)
@@ -218,3 +228,15 @@ TRACKED_MOMENTUM_BACKTEST_SQL = with_ctes(
     CURRENT_BARS.replace("FROM daily_bars", "FROM tracked_bars"), VALUED_BARS,
     CALENDAR.replace("FROM daily_bars", "FROM tracked_bars"),
     momentum_positions(BUDGET, WINDOW)) + _summary_sql(BUDGET, WINDOW)
+
+WINDOW_SENSITIVITY_SQL = with_ctes(*_BASE, momentum_positions(1.0, 10 ** 9)) + """
+, per_day AS (
+  SELECT p.signal_rank, sum(value) AS value, sum(unfilled) AS unfilled
+  FROM pos JOIN pairs p USING (signal_date) GROUP BY p.signal_rank
+)
+SELECT CAST(c.day_rank + 1 AS INTEGER) AS trading_window, c.trade_date AS period_start,
+       (SELECT count(*) FROM per_day d WHERE d.signal_rank <= c.day_rank) AS active_days,
+       (SELECT sum(value) / count(*) FROM per_day d WHERE d.signal_rank <= c.day_rank) AS return_ratio,
+       (SELECT sum(unfilled) / count(*) FROM per_day d WHERE d.signal_rank <= c.day_rank) AS unfilled_share
+FROM cal c
+"""

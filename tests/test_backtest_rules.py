@@ -1,6 +1,6 @@
 """Hand-checkable backtest, calendar and bootstrap cases on rows built here.
 
-Prices (open -> adj_close), budget 100, window 4:
+Prices (open -> adj_close; made up for the test), budget 100, window 4:
 
     date        AAA         BBB       CCC
     2019-10-09  10 -> 20    -         -         outside the window
@@ -176,3 +176,17 @@ def test_scenarios_in_one_plan_match_single_runs(spark, prices):
             assert got[sid].gross_return == pytest.approx(one.gross_return)
             assert got[sid].unfilled == pytest.approx(one.unfilled)
             assert got[sid].period_start == one.period_start
+
+
+def test_window_sensitivity_matches_single_backtests(spark, prices):
+    cal = C.trading_calendar(prices)
+    rows = {r.trading_window: r for r in BT.window_sensitivity(cal, BT.unit_day_table(
+        prices, C.trading_day_pairs(cal))).collect()}
+    assert sorted(rows) == [1, 2, 3, 4, 5]
+    for n in rows:
+        one = backtest_for(prices, cal, 1.0, n).first()
+        assert rows[n].active_days == one.active_days and rows[n].period_start == one.period_start
+        if one.active_days:
+            assert rows[n].return_ratio == pytest.approx(one.gross_return / one.invested)
+        else:
+            assert rows[n].return_ratio is None
