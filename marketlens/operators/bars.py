@@ -140,11 +140,12 @@ def daily_cross_section(current: DataFrame) -> DataFrame:
 def bar_gaps(current: DataFrame, calendar: DataFrame) -> DataFrame:
     """Shared calendar dates inside a symbol's first..last date without a bar.
 
-    Each symbol's span is one row; the calendar (one row per trading day,
-    bounded by the time span, not the data volume) is broadcast and expanded
-    per symbol with an inclusive range join on ``day_rank``, then the
-    symbol's own bars are removed with an anti join on the fine-grained
-    (symbol, date) key.
+    Each symbol's span is one row; its inner calendar ranks are expanded with
+    ``sequence`` and matched by equality to the broadcast calendar (one row
+    per trading day, bounded by the time span, not the data volume), then
+    the symbol's own bars are removed with an anti join on the fine-grained
+    (symbol, date) key.  The expansion has one row per calendar date of each
+    symbol's span, the size of its bar history.
     """
     spans = current.groupBy("symbol").agg(F.min("trade_date").alias("first"), F.max("trade_date").alias("last"))
     cal = F.broadcast(calendar.select("trade_date", "day_rank"))
