@@ -140,3 +140,28 @@ def test_adjustment_restatements_take_latest_request(spark):
     r = VO.adjustment_restatements(bars).collect()
     assert [(x.versions, x.downloads, x.min_adj_close, x.max_adj_close, x.latest_adj_close) for x in r] == \
         [(3, 2, 9.0, 10.0, 9.5)]
+
+
+def test_read_landed_files_numbers_lines_in_file_order(spark, tmp_path):
+    from marketlens.sources.vendor_files import read_vendor_files
+    land = tmp_path / "landing"
+    (land / "2019").mkdir(parents=True)
+    (land / "2019" / "AAA.csv").write_text("\n".join(AAA) + "\n")
+    (land / "bbb.csv").write_bytes(b"timestamp,open\r\n2019-10-14,10.0,0,0,0,11.0,0,0,1\r\n")
+    (land / "notes.txt").write_text("not a vendor file\n")
+    rows = read_vendor_files(spark, str(land)).collect()
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r.file_name, []).append((r.line_no, r.line))
+    assert sorted(by_file) == ["AAA.csv", "bbb.csv"]
+    assert sorted(by_file["AAA.csv"]) == list(enumerate(AAA, start=1))
+    assert [text for _, text in sorted(by_file["bbb.csv"])] == ["timestamp,open\r", "2019-10-14,10.0,0,0,0,11.0,0,0,1\r"]
+    assert len({r.download_id for r in rows}) == 2
+    only = read_vendor_files(spark, str(land), symbols=["BBB"]).select("file_name").distinct().collect()
+    assert [r.file_name for r in only] == ["bbb.csv"]
+    # the same ingest rules apply to lines read from files
+    lines = read_vendor_files(spark, str(land), symbols=["aaa"])
+    dl_id = lines.first().download_id
+    dl = downloads_df(spark, [(dl_id, "AAA", dt.date(2019, 10, 10), dt.date(2019, 10, 15), TS)])
+    kept = VO.enrich(VO.classify_lines(lines, dl)).collect()
+    assert sorted(r.timestamp for r in kept) == ["2019-10-11", "2019-10-14"]
