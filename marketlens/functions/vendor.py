@@ -4,7 +4,7 @@ A data line has nine fields::
 
     timestamp,open,high,low,close,adjusted_close,volume,dividend_amount,split_coefficient
 
-Fields are counted the way the vendor's original reader counts them: split
+Fields are counted the way a Java-style string split counts them: split
 on commas, drop trailing empty fields, so ``a,b,,`` has 2 fields and an empty
 line 1.  Quotes carry no meaning.
 """

@@ -71,7 +71,7 @@ def trading_day_pairs(calendar: DataFrame, timing: str = "next_day") -> DataFram
 
     ``next_day``: the next newer calendar date (trade_rank = signal_rank - 1).
     ``lookahead``: the next older date (trade_rank = signal_rank + 1), the
-    timing of the original job, which buys a day's gainers the day before.
+    look-ahead timing that buys a day's gainers the day before, kept to measure its bias.
     The edge date without a partner has no row.
     """
     if timing not in TIMINGS:

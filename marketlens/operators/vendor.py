@@ -88,7 +88,7 @@ def enrich(classified: DataFrame) -> DataFrame:
     """Kept lines as enriched rows: the nine fields as text, stock, change.
 
     ``change`` is adjusted_close minus open, both read as 32-bit floats, as
-    the original ingest stored it.
+    the store keeps it.
     """
     f = F.col("_f")
     change = V.parse_float(V.field(f, 5)) - V.parse_float(V.field(f, 1))

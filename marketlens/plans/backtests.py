@@ -2,8 +2,8 @@
 
 Defaults follow the standard scenario: a budget of 35 a day over the 1,000
 newest trading dates, with next-day timing (buy a day's gainers on the next
-trading date).  ``lookahead`` reproduces the original job's timing, which
-buys a day's gainers on the previous trading date.
+trading date).  ``lookahead`` buys a day's gainers on the previous trading
+date, a look-ahead timing kept to measure how much it inflates results.
 """
 
 from __future__ import annotations
@@ -94,7 +94,7 @@ def momentum_backtest(spark: SparkSession, tables_dir: str, daily_budget: float
 
 def momentum_backtest_lookahead(spark: SparkSession, tables_dir: str, daily_budget: float = BUDGET,
                                 trading_window: int = WINDOW) -> DataFrame:
-    """The backtest with the original job's look-ahead timing."""
+    """The backtest with look-ahead timing: gainers bought on the previous trading date."""
     return backtest_for(_prices(spark, tables_dir), calendar(spark, tables_dir), daily_budget,
                         trading_window, "lookahead")
 
@@ -122,7 +122,7 @@ def window_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Return per unit invested, and the unfilled share, for every window length.
 
     Shows how the momentum rule's result depends on how many of the newest
-    trading dates it runs over; the original job compared two such windows.
+    trading dates it runs over (for example 1,000 against 400 dates).
     """
     cal = calendar(spark, tables_dir)
     return BT.window_sensitivity(cal, unit_days(_prices(spark, tables_dir), cal))

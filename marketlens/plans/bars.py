@@ -125,7 +125,7 @@ def trading_day_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trading_day_pairs_lookahead(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each calendar date paired with the next older one (the original timing)."""
+    """Each calendar date paired with the next older one (look-ahead timing)."""
     return C.trading_day_pairs(calendar(spark, tables_dir), "lookahead")
 
 

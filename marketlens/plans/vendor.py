@@ -26,7 +26,7 @@ def classified(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Kept lines as enriched rows (the original job's stored line format)."""
+    """Kept lines as enriched rows (the store's line format)."""
     return VO.enrich(classified(spark, tables_dir))
 
 
@@ -247,7 +247,7 @@ cur AS (
 READ_SYMBOL_STORE_SQL = _STORE_ROWS + "\nSELECT trade_date, symbol, open, adj_close FROM cur"
 
 # ---------------------------------------------------------------------------
-# Jobs on prices read back from the store (the original job's input).
+# Jobs on prices read back from the store.
 # ---------------------------------------------------------------------------
 
 def store_momentum_backtest(spark: SparkSession, tables_dir: str, daily_budget: float = 35.0,
