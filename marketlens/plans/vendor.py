@@ -53,7 +53,8 @@ def ingest_vendor_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Write every rejected line with its reason to a quarantine table."""
     path = output_path or scratch_path(spark, "quarantine")
-    VO.quarantine(classified(spark, tables_dir)).write.mode("overwrite").partitionBy("reason").parquet(path)
+    (VO.quarantine(classified(spark, tables_dir)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("reason").parquet(path))
     return spark.read.parquet(path).select("download_id", "line_no", "reason", "line")
 
 

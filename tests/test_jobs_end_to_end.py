@@ -50,7 +50,15 @@ def test_report_run_writes_eight_ordered_lines_and_refuses_existing(spark, small
     assert per and set(per.values()) == {8}
     with pytest.raises(Exception):
         scenarios.run_scenario_reports(spark, small_dir, out)
-    scenarios.run_scenario_reports(spark, small_dir, out, overwrite=True)
+    # an overwrite replaces the whole target, stale scenario folders included
+    stale = os.path.join(out, "scenario_id=gone")
+    os.makedirs(stale)
+    with open(os.path.join(stale, "part-00000.txt"), "w") as fh:
+        fh.write("Trading period : 2000-01-03 to 2000-01-04\n")
+    again = scenarios.run_scenario_reports(spark, small_dir, out, overwrite=True)
+    assert not os.path.exists(stale)
+    ok, why = rows_match(_rows(again), _rows(expected))
+    assert ok, why
 
 
 def test_resume_finishes_only_missing_reports(spark, small_dir, tmp_path):
