@@ -170,7 +170,7 @@ def scenario_backtests(scenarios: DataFrame, calendar: DataFrame, unit_days: Dat
     equi-join on a calendar-sized broadcast table: cost O(dates + scenarios)
     with no scenario x date expansion.
     """
-    max_rank = calendar.select(F.max("day_rank")).scalar()
+    max_rank = F.coalesce(calendar.select(F.max("day_rank")).scalar(), F.lit(-1))
     cum = F.broadcast(unit_prefix_sums(unit_days))
     cal = F.broadcast(calendar.select(F.col("trade_date").alias("period_start"),
                                       F.col("day_rank").alias("start_rank")))
@@ -255,7 +255,8 @@ def scenario_daily_values(scenarios: DataFrame, calendar: DataFrame, unit_days:
     signal-rank range is expanded with ``sequence`` and matched to the
     broadcast unit table by equality on the rank.
     """
-    max_rank = calendar.select(F.max("day_rank")).scalar()
+    # an empty calendar has no max rank: clamp to -1 so nothing expands
+    max_rank = F.coalesce(calendar.select(F.max("day_rank")).scalar(), F.lit(-1))
     active = F.broadcast(unit_days.where(F.col("active") == 1))
     last = F.least(F.col("trading_window") - 1, max_rank)
     expanded = (scenarios.where(last >= 1)

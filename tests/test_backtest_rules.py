@@ -190,3 +190,13 @@ def test_window_sensitivity_matches_single_backtests(spark, prices):
             assert rows[n].return_ratio == pytest.approx(one.gross_return / one.invested)
         else:
             assert rows[n].return_ratio is None
+
+
+def test_scenarios_on_empty_prices_keep_rows_with_zero_totals(spark):
+    empty = spark.createDataFrame([], SCHEMA)
+    cal = C.trading_calendar(empty)
+    sc = spark.createDataFrame([("big", 10.0, 1_000_000_000)], "scenario_id string, daily_budget double, trading_window int")
+    unit = BT.unit_day_table(empty, C.trading_day_pairs(cal))
+    r = BT.scenario_backtests(sc, cal, unit).first()
+    assert (r.active_days, r.invested, r.gross_return, r.period_start) == (0, 0.0, 0.0, None)
+    assert BT.scenario_daily_values(sc, cal, unit).count() == 0
