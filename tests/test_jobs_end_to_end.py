@@ -201,3 +201,17 @@ def test_many_trial_percentiles_match_brute_force(spark, small_dir):
         k = int(h)
         expect = vals[k] + (h - k) * (vals[min(k + 1, n - 1)] - vals[k])
         assert v == pytest.approx(expect)
+
+
+def test_scenario_jobs_on_an_empty_bar_table(spark, small_dir, tmp_path):
+    tables = tmp_path / "tables"
+    bars_src = spark.read.parquet(os.path.join(small_dir, "daily_bars.parquet"))
+    bars_src.where(F.lit(False)).write.parquet(str(tables / "daily_bars.parquet"))
+    shutil.copyfile(os.path.join(small_dir, "scenarios.parquet"), tables / "scenarios.parquet")
+    rows = scenarios.compare_scenarios(spark, str(tables)).collect()
+    assert rows and all(r.invested == 0.0 and r.draws == 0 and r.p50 is None and r.period_start is None
+                        for r in rows)
+    assert scenarios.scenario_daily_values(spark, str(tables)).count() == 0
+    trials = scenarios.approx_bootstrap_trials(spark, str(tables), trials=3).collect()
+    assert all(r.draws == 0 and r.p50 is None for r in trials)
+    assert backtests.momentum_backtest(spark, str(tables)).first().active_days == 0
