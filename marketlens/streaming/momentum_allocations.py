@@ -3,7 +3,8 @@
 Per micro-batch:
 
 1. the batch is upserted into the current bar panel;
-2. the signal dates it can change are recomputed from the panel: every
+2. the batch's trade dates are added to a small calendar table, and the
+   signal dates it can change are recomputed from the panel: every
    date with a new or restated bar (its gainers changed) and the calendar
    date just before it (a new date changes that day's trade date);
 3. the recomputed allocations of those signal dates, plus one marker row
@@ -25,25 +26,48 @@ from ..operators import backtest as BT
 from ..operators import calendar as C
 from ..session import scratch_path
 from ..sources.tables import table_path
-from .bar_upserts import read_panel, upsert_bars
+from .bar_upserts import upsert_bars
 from .common import parquet_stream, run_until_caught_up
 
 BUDGET = 35.0
 WINDOW = 1000
 
 
+def _dates_path(log_path: str) -> str:
+    return log_path.rstrip("/") + "_dates"
+
+
+def record_dates(dates_path: str, touched: DataFrame, batch_id: int) -> None:
+    """Add a batch's trade dates to the calendar table (one folder per batch).
+
+    The calendar is then read from this small table (at most one row per
+    date and batch) instead of scanning the whole panel each batch.
+    """
+    (touched.select("trade_date").distinct().withColumn("batch", F.lit(int(batch_id)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
+     .parquet(dates_path))
+
+
+def stream_calendar(spark: SparkSession, dates_path: str) -> DataFrame:
+    return C.trading_calendar(spark.read.parquet(dates_path).select("trade_date"))
+
+
 def recompute_signal_dates(spark: SparkSession, panel_path: str, log_path: str, touched: DataFrame,
                            batch_id: int, daily_budget: float) -> None:
     """Write version ``batch_id`` of the allocations of the touched dates."""
-    panel = read_panel(spark, panel_path).select("symbol", "trade_date", "open", "adj_close")
-    cal = C.trading_calendar(panel)
+    cal = stream_calendar(spark, _dates_path(log_path))
     pairs = C.trading_day_pairs(cal, "next_day")
     touched = F.broadcast(touched.select("trade_date").distinct())
     before = (pairs.join(touched.withColumnRenamed("trade_date", "t"), pairs.trade_date == F.col("t"), "left_semi")
               .select(F.col("signal_date").alias("trade_date")))
     signals = F.broadcast(touched.unionByName(before).distinct().withColumnRenamed("trade_date", "signal_date"))
     sig_pairs = pairs.join(signals, "signal_date", "left_semi")
-    prices = panel.join(signals.withColumnRenamed("signal_date", "trade_date"), "trade_date", "left_semi")
+    # only the signal dates' bars are read: the join on the panel's month
+    # partition column lets dynamic partition pruning skip the other months
+    months = F.broadcast(signals.select(F.date_format("signal_date", "yyyy-MM").alias("trade_month")).distinct())
+    prices = (spark.read.parquet(panel_path).join(months, "trade_month", "left_semi")
+              .join(signals.withColumnRenamed("signal_date", "trade_date"), "trade_date", "left_semi")
+              .select("symbol", "trade_date", "open", "adj_close"))
     alloc = BT.gainer_allocations(prices, sig_pairs, daily_budget).select(
         "signal_date", "symbol", "trade_date", "amount")
     markers = signals.select("signal_date", F.lit(None).cast("string").alias("symbol"),
@@ -57,7 +81,7 @@ def read_allocations(spark: SparkSession, panel_path: str, log_path: str, tradin
     """Current allocations: the newest version per signal date, in the window."""
     log = spark.read.parquet(log_path)
     newest = log.groupBy("signal_date").agg(F.max("version").alias("version"))
-    cal = C.trading_calendar(read_panel(spark, panel_path))
+    cal = stream_calendar(spark, _dates_path(log_path))
     window = F.broadcast(C.latest_dates(cal, trading_window).withColumnRenamed("trade_date", "signal_date"))
     return (log.join(F.broadcast(newest), ["signal_date", "version"], "left_semi")
             .where(F.col("symbol").isNotNull())
@@ -70,6 +94,7 @@ def start_momentum_allocations(spark: SparkSession, source_path: str, panel_path
                                max_files_per_trigger: int | None = 1, available_now: bool = True) -> StreamingQuery:
     def process(batch: DataFrame, batch_id: int) -> None:
         upsert_bars(spark, panel_path, batch)
+        record_dates(_dates_path(log_path), batch.select("trade_date"), batch_id)
         recompute_signal_dates(spark, panel_path, log_path, batch.select("trade_date"), batch_id, daily_budget)
 
     writer = (parquet_stream(spark, source_path, max_files_per_trigger).writeStream
