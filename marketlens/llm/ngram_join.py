@@ -32,7 +32,7 @@ from .sharing import held
 from .words import WordHashes, in_chunks, ngram_hashes
 
 BLOCKS = 4
-STAR_ROUNDS = 3
+STAR_ROUNDS = 4
 
 
 def ngram_set(words: np.ndarray, n: int) -> np.ndarray:
@@ -121,8 +121,9 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     ranked = (entries.join(shared, "gram").groupBy("set", "size")
               .agg(F.sort_array(F.collect_list(F.struct("rows", "gram"))).alias("grams"))
               .withColumn("meeting", allowed + 1 - (F.col("size") - F.size("grams"))).where("meeting > 0"))
-    meeting = stored(ranked.select("set", "size", F.explode(F.slice("grams", F.lit(1), F.col("meeting").cast("int"))).alias("g"))
-                     .select("set", "size", F.col("g.gram").alias("gram")), "columns")
+    meeting_sets = stored(ranked.select("set", "size", F.slice("grams", F.lit(1), F.col("meeting").cast("int"))["gram"].alias("meeting")),
+                          "columns")
+    meeting = meeting_sets.select("set", "size", F.explode("meeting").alias("gram"))
     edges, known = spark.createDataFrame([], "a long, b long"), None
     for turn in range(STAR_ROUNDS + 1):
         open_rows = meeting.withColumn("group", F.col("set")) if known is None else (
@@ -137,13 +138,17 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
             pairs = (open_rows.join(open_rows.groupBy("gram").agg(centre), "gram")
                      .where("centre.group != group")
                      .where(within("size", "centre.size", percent))
-                     .groupBy(F.col("set").alias("a")).agg(F.min("centre").alias("centre"))
-                     .select("a", F.col("centre.set").alias("b")))
+                     .groupBy(F.col("set").alias("a"), F.col("centre.set").alias("b")).agg(F.count(F.lit(1)).alias("common"))
+                     .groupBy("a").agg(F.max_by("b", F.struct("common", "b")).alias("b")))
         else:
-            left, right = open_rows.alias("l"), open_rows.alias("r")
+            rest = open_rows.join(meeting_sets.select("set", "meeting"), "set")
+            left, right = rest.alias("l"), rest.alias("r")
+            common = F.array_intersect("l.meeting", "r.meeting")
             pairs = (left.join(right, (F.col("l.gram") == F.col("r.gram")) & (F.col("l.group") < F.col("r.group"))
-                               & within("l.size", "r.size", percent))
-                     .select(F.col("l.set").alias("a"), F.col("r.set").alias("b")).distinct())
+                               & within("l.size", "r.size", percent)
+                               & (F.get(common, F.lit(0)) == F.col("l.gram"))  # a pair meets once, in its rarest column
+                               & can_reach(F.size(common), "l.size", "r.size", percent))
+                     .select(F.col("l.set").alias("a"), F.col("r.set").alias("b")))
         found = stored(similar_pairs(pairs, sets, percent), "links")
         if not found.isEmpty():
             edges = edges.unionByName(found)
@@ -156,6 +161,15 @@ def within(a: str, b: str, percent: int):
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
+def can_reach(common, a: str, b: str, percent: int):
+    """Whether sets with ``common`` shared columns among those they meet in can still overlap enough.
+
+    Beyond the last meeting column of one of them, at most the columns left there are shared.
+    """
+    left = F.greatest(a, b) - F.floor(F.greatest(a, b) * (100 - percent) / 100) - 1
+    return (100 + percent) * (common + left) >= percent * (F.col(a) + F.col(b))
+
+
 def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``doc_id, n_shingles, component_id``.
