@@ -51,15 +51,16 @@ def value_positions(allocations: DataFrame, prices: DataFrame, trade_dates: Data
 
     Adds ``factor`` (null when unfilled), ``value`` (amount x factor, else
     0), ``filled``, ``unfilled`` (the amount when not filled, else 0) and
-    ``reason`` ('no_bar' / 'no_factor', null when filled).  An allocation
-    meets every bar row of its symbol on the trade date.  ``trade_dates``
+    ``reason`` ('no_bar' / 'no_factor', null when filled).  Repeated bars of a
+    symbol and date each add their factor; an allocation stays one row, so
+    what is unfilled counts once.  ``trade_dates``
     (calendar-sized, e.g. the pairs' trade dates) prunes the price side
     before the shuffle; by default the allocations' own dates are used.
     """
     days = trade_dates if trade_dates is not None else allocations.select("trade_date")
     trade_days = F.broadcast(days.select("trade_date").distinct())
     quotes = (prices.join(trade_days, "trade_date", "left_semi")
-              .select("trade_date", "symbol", P.factor().alias("factor"), F.lit(True).alias("has_bar")))
+              .groupBy("trade_date", "symbol").agg(F.sum(P.factor()).alias("factor"), F.lit(True).alias("has_bar")))
     filled = F.col("factor").isNotNull()
     return (allocations.join(quotes, ["trade_date", "symbol"], "left")
             .select("signal_date", "symbol", "trade_date", "amount", "factor",

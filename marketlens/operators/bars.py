@@ -7,7 +7,7 @@ keeps, per pair, the row with the latest ``loaded_at``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import prices as P
@@ -18,22 +18,34 @@ BAR_COLUMNS = (
     "trade_date", "symbol", "open", "high", "low", "close", "adj_close", "volume",
     "dividend_amount", "split_coefficient", "loaded_at",
 )
+PANEL_SCHEMA = ("trade_date date, symbol string, open double, high double, low double, close double, adj_close double, "
+                "volume bigint, dividend_amount double, split_coefficient double, loaded_at timestamp, trade_month string")
+
+
+def latest_per_key(df: DataFrame, key_cols, version_col: str) -> DataFrame:
+    """Keep, per key, the columns of the row with the greatest version.
+
+    A plain hash aggregate with ``max_by`` per column: partial aggregation
+    collapses repeats before the shuffle and unused columns are pruned away
+    (a text column among the values would make it sort).  Rows tied on the
+    version are treated as copies.
+    """
+    value_cols = [c for c in df.columns if c not in (*key_cols, version_col)]
+    aggs = [F.max_by(c, version_col).alias(c) for c in value_cols] + [F.max(version_col).alias(version_col)]
+    return df.groupBy(*key_cols).agg(*aggs).select(*df.columns)
 
 
 def current_bars(bars: DataFrame) -> DataFrame:
     """One row per (symbol, trade_date): all columns of the latest load.
 
-    A plain hash aggregate keyed on the pair with ``max_by(col, loaded_at)``
-    per column: partial aggregation collapses repeats before the shuffle,
-    the key is fine-grained (no hot symbol problem), and unused columns are
-    pruned away by the optimizer.  The latest load wins even when its prices
-    are null or NaN; rows tied on ``loaded_at`` are exact copies.
+    The latest load wins even when its prices are null or NaN.
     """
-    value_cols = [c for c in bars.columns if c not in (*KEY, "loaded_at")]
-    aggs = [F.max_by(c, "loaded_at").alias(c) for c in value_cols]
-    aggs.append(F.max("loaded_at").alias("loaded_at"))
-    merged = bars.groupBy(*KEY).agg(*aggs)
-    return merged.select(*[c for c in bars.columns])
+    return latest_per_key(bars, KEY, "loaded_at")
+
+
+def trade_month() -> Column:
+    """The partition of the stored panel that a bar belongs to."""
+    return F.date_format("trade_date", "yyyy-MM")
 
 
 def with_change(bars: DataFrame) -> DataFrame:

@@ -138,19 +138,20 @@ def parse_bars(lines: DataFrame, downloads: DataFrame) -> DataFrame:
 
 
 def parse_bars_strict(lines: DataFrame) -> DataFrame:
-    """Typed bars that fail the job on the first malformed data line.
+    """Typed bars, or an error if any data line is malformed.
 
-    Headers are skipped; any other line that is short, long or unparseable
-    raises an error naming its download_id and line_no when the plan runs,
-    so no rows are returned from input that holds such a line.
+    Headers are skipped.  The first other line that is short, long or
+    unparseable (by download and line number) is looked up before any row is
+    returned, and the error names it; so not even a few rows can be taken from
+    input that holds such a line.
     """
     parsed = with_fields(distinct_lines(lines)).withColumn("reason", reject_reason(False))
     data = parsed.where(F.coalesce(F.col("reason"), F.lit("")) != "header")
-    bad = F.col("reason").isNotNull()
     message = F.concat(F.lit("malformed vendor line: download_id="), F.col("download_id").cast("string"),
                        F.lit(" line_no="), F.col("line_no").cast("string"), F.lit(" reason="), F.col("reason"))
-    checked = data.withColumn("_check", F.when(bad, F.raise_error(message)))
-    return (checked.where(F.col("_check").isNull())
+    first_bad = (data.where(F.col("reason").isNotNull())
+                 .agg(F.min(F.struct("download_id", "line_no", message.alias("message")))["message"].alias("message")).scalar())
+    return (data.where(F.when(first_bad.isNotNull(), F.raise_error(first_bad).cast("boolean")).otherwise(F.lit(True)))
             .select("download_id", "line_no", V.symbol_from_file("file_name").alias("symbol"),
                     F.col("_date").alias("trade_date"), F.col("_open").alias("open"),
                     F.col("_adj").alias("adj_close")))
@@ -175,6 +176,28 @@ def adjustment_restatements(bars: DataFrame) -> DataFrame:
                     F.col("_latest.adj_close").alias("latest_adj_close")))
 
 
+def window_coverage(downloads: DataFrame, enriched: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per row of the log, the trading dates in its range and those its kept lines cover.
+
+    The calendar's size is bounded by the time span, so every row may
+    see it whole.  Its dates in a range are those before
+    ``range_end`` less those up to ``range_start``.
+    """
+    days = calendar.agg(F.array_sort(F.collect_list("trade_date"))).scalar()
+    upto = lambda keep: F.size(F.filter("days", keep))
+    inside = F.greatest(F.lit(0), upto(lambda d: d < F.col("range_end")) - upto(lambda d: d <= F.col("range_start")))
+    ranges = (downloads.select("download_id", V.normalize_symbol("symbol").alias("symbol"), "output_size", "range_start", "range_end")
+              .withColumn("days", days).withColumn("calendar_dates", F.coalesce(F.when(
+                  F.col("range_start").isNotNull() & F.col("range_end").isNotNull(), inside), F.lit(0)).cast("bigint")).drop("days"))
+    kept = enriched.select("download_id", "trade_date").distinct()
+    known = F.broadcast(calendar.select("trade_date", F.lit(True).alias("known")))
+    covered = (kept.join(known, "trade_date", "left").groupBy("download_id")
+               .agg(F.count("known").alias("covered"), F.min("trade_date").alias("first_kept")))
+    return (ranges.join(covered, "download_id", "left").withColumn("covered_dates", F.coalesce("covered", F.lit(0)))
+            .select("download_id", "symbol", "output_size", "calendar_dates", "covered_dates",
+                    F.when(F.col("calendar_dates") > 0, F.col("covered_dates") / F.col("calendar_dates")).alias("coverage"), "first_kept"))
+
+
 def choose_store_downloads(enriched: DataFrame) -> DataFrame:
     """Per stock, the download whose rows the store keeps: the latest
     request (ties to the larger id) among downloads with enriched rows."""

@@ -13,7 +13,7 @@ from ..operators import bars as B
 from ..operators import calendar as C
 from ..session import scratch_path
 from ..sources import tables as T
-from ..sources.panel_store import upsert_latest
+from ..sources.panel_store import read_or_empty, upsert_latest
 from .sql import CALENDAR, CURRENT_BARS, VALUED_BARS, with_ctes
 
 WINDOW = 1000
@@ -42,9 +42,9 @@ def merge_bar_versions(spark: SparkSession, tables_dir: str, panel_path: str | N
     """
     path = panel_path or scratch_path(spark, "bar_panel")
     bars = T.daily_bars(spark, tables_dir)
-    upsert_latest(spark, path, bars.withColumn("trade_month", F.date_format("trade_date", "yyyy-MM")),
-                  key_cols=B.KEY, version_col="loaded_at", partition_col="trade_month")
-    return spark.read.parquet(path).select(*B.BAR_COLUMNS)
+    upsert_latest(spark, path, bars.select(*B.BAR_COLUMNS), key_cols=B.KEY, version_col="loaded_at",
+                  partition_col="trade_month", partition=B.trade_month())
+    return read_or_empty(spark, path, B.PANEL_SCHEMA).select(*B.BAR_COLUMNS)
 
 
 def duplicate_bars(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,13 +5,13 @@ stock the store must hold the rows of the download with the latest request
 (ties to the larger id) among those giving any enriched row, so a request
 landing late never replaces newer data.
 
-State kept next to the store:
+State kept next to the store, a folder for each run and nothing overwritten:
 
-* ``applied/``  - ids of downloads already processed (appended per run);
-* ``current/``  - per stock, the download the store holds.
+* ``winners/run=N`` - the downloads that run N put into the store;
+* ``applied/run=N`` - the downloads it processed, written last.
 
-A run writes the store first, then ``current``, then ``applied``.  Every
-step is idempotent, so a run stopped anywhere can simply be run again.
+A run that stopped before ``applied`` was complete never happened for the next
+one, which takes the same number and does the work again.
 """
 
 from __future__ import annotations
@@ -24,40 +24,34 @@ from pyspark.sql import functions as F
 from ..operators import vendor as VO
 from ..session import checkpoint_root, scratch_path
 from ..sources import tables as T
-from ..sources.panel_store import path_exists
+from ..sources.panel_store import read_or_empty
 from ..sources.symbol_store import read_store_rows, write_store
 
 RUNS = 4
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 def refresh_increment(spark: SparkSession, lines: DataFrame, downloads: DataFrame, store_path: str,
                       state_path: str, landed_until) -> None:
     """Apply every download landed at or before ``landed_until`` not yet applied."""
     checkpoint_root(spark)
-    applied_path, current_path = f"{state_path}/applied", f"{state_path}/current"
-    applied = _read_or_empty(spark, applied_path, "download_id bigint")
-    current = _read_or_empty(spark, current_path, "stock string, download_id bigint, requested_at timestamp")
+    applied = read_or_empty(spark, f"{state_path}/applied", "download_id bigint, run int")
+    run = (applied.agg(F.max("run")).first()[0] or 0) + 1
     fresh = (downloads.where(F.col("landed_at").isNotNull() & (F.col("landed_at") <= F.lit(landed_until)))
              .join(applied, "download_id", "left_anti")).checkpoint(eager=True)
-    new_lines = lines.join(fresh.select("download_id"), "download_id", "left_semi")
+    since = fresh.agg(F.min("landed_at")).first()[0]
+    if since is None:
+        return
+    # A file's lines land with it: the bound on landing time reaches the scan, so older files are not read.
+    new_lines = lines.where(F.col("landed_at") >= F.lit(since)).join(fresh.select("download_id"), "download_id", "left_semi")
     enriched = VO.enrich(VO.classify_lines(new_lines, fresh))
-    cand = VO.choose_store_downloads(enriched)
-    cur = current.select("stock", F.col("download_id").alias("cur_id"), F.col("requested_at").alias("cur_at"))
-    newer = F.struct("requested_at", "download_id") > F.struct("cur_at", "cur_id")
-    winners = (cand.join(cur, "stock", "left").where(F.col("cur_id").isNull() | newer)
+    held = (read_or_empty(spark, f"{state_path}/winners", "stock string, download_id bigint, requested_at timestamp, run int")
+            .where(F.col("run") < run).groupBy("stock").agg(F.max(F.struct("requested_at", "download_id")).alias("held")))
+    winners = (VO.choose_store_downloads(enriched).join(held, "stock", "left")
+               .where(F.col("held").isNull() | (F.struct("requested_at", "download_id") > F.col("held")))
                .select("stock", "download_id", "requested_at")).checkpoint(eager=True)
-    write_store(enriched.join(winners.select("stock", "download_id"), ["stock", "download_id"], "left_semi"),
-                store_path)
-    merged = (current.join(winners.select("stock"), "stock", "left_anti").unionByName(winners)
-              .checkpoint(eager=True))
-    merged.write.mode("overwrite").parquet(current_path)
-    fresh.select("download_id").write.mode("append").parquet(applied_path)
+    write_store(enriched.join(winners.select("stock", "download_id"), ["stock", "download_id"], "left_semi"), store_path)
+    winners.write.mode("overwrite").parquet(f"{state_path}/winners/run={run}")
+    fresh.select("download_id").write.mode("overwrite").parquet(f"{state_path}/applied/run={run}")
 
 
 def landing_cutoffs(downloads: DataFrame, runs: int) -> list:

@@ -9,11 +9,18 @@ the checkpoint root unless a path is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import vendor as VO
+from ..operators.calendar import materialize, trading_calendar
 from ..session import scratch_path
 from ..sources import tables as T
+from ..sources.panel_store import read_or_empty
 from ..sources.symbol_store import read_prices, read_store_rows, write_store
+from ..sources.vendor_files import read_vendor_files
+
+
+QUARANTINE = "download_id bigint, line_no int, line string, reason string"
 
 
 def _lines(spark, tables_dir):
@@ -50,12 +57,30 @@ def ingest_vendor_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enriched(spark, tables_dir).select(*VO.ENRICHED_COLUMNS)
 
 
+def ingest_vendor_folder(spark: SparkSession, path: str, start, end, symbols=None) -> DataFrame:
+    """Enriched rows of landed ``<SYMBOL>.csv`` files dated between ``start`` and ``end``, both exclusive.
+
+    Needs no download log: each file is a download of its own that was
+    requested when it landed.  ``symbols`` restricts the files that are read.
+    """
+    lines = read_vendor_files(spark, path, symbols)
+    log = lines.select("download_id", F.lit(start).cast("date").alias("range_start"), F.lit(end).cast("date").alias("range_end"),
+                       F.col("landed_at").alias("requested_at"), F.lit("ok").alias("status")).distinct()
+    return VO.enrich(VO.classify_lines(lines, log)).select(*VO.ENRICHED_COLUMNS)
+
+
+def ingest_window_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many trading dates of its requested range each download's kept lines cover, to spot truncated files."""
+    calendar = materialize(trading_calendar(T.daily_bars(spark, tables_dir)))
+    return VO.window_coverage(T.downloads(spark, tables_dir), enriched(spark, tables_dir), calendar)
+
+
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Write every rejected line with its reason to a quarantine table."""
     path = output_path or scratch_path(spark, "quarantine")
     (VO.quarantine(classified(spark, tables_dir)).write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy("reason").parquet(path))
-    return spark.read.parquet(path).select("download_id", "line_no", "reason", "line")
+    return read_or_empty(spark, path, QUARANTINE).select("download_id", "line_no", "reason", "line")
 
 
 def ingest_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,6 +270,19 @@ cur AS (
   FROM store
 )"""
 
+INGEST_WINDOW_COVERAGE_SQL = "WITH " + _LINES + r""",
+days AS (SELECT DISTINCT trade_date AS day FROM daily_bars WHERE trade_date IS NOT NULL),
+kept AS (SELECT DISTINCT download_id, d AS day FROM classified WHERE reason IS NULL)
+SELECT l.download_id, upper(trim(l.symbol)) AS symbol, l.output_size, l.calendar_dates, l.covered_dates,
+       CASE WHEN l.calendar_dates > 0 THEN l.covered_dates / l.calendar_dates::DOUBLE END AS coverage, l.first_kept
+FROM (SELECT o.*,
+             (SELECT count(*) FROM days WHERE day > o.range_start AND day < o.range_end) AS calendar_dates,
+             (SELECT count(*) FROM days JOIN kept USING (day) WHERE kept.download_id = o.download_id
+                AND day > o.range_start AND day < o.range_end) AS covered_dates,
+             (SELECT min(day) FROM kept WHERE kept.download_id = o.download_id) AS first_kept
+      FROM downloads o) l
+"""
+
 READ_SYMBOL_STORE_SQL = _STORE_ROWS + "\nSELECT trade_date, symbol, open, adj_close FROM cur"
 
 # ---------------------------------------------------------------------------
@@ -258,7 +296,6 @@ def store_momentum_backtest(spark: SparkSession, tables_dir: str, daily_budget:
     Stored rows are used as they are: a (symbol, date) stored twice is two
     gainers and meets both rows when valued.
     """
-    from ..operators.calendar import materialize, trading_calendar
     from .backtests import backtest_for
     prices = read_prices(spark, build_store(spark, tables_dir, store_path))
     return backtest_for(prices, materialize(trading_calendar(prices)), daily_budget, trading_window)
@@ -268,15 +305,15 @@ def vendor_scenario_reports(spark: SparkSession, tables_dir: str, output_path: s
                             overwrite: bool = False, store_path: str | None = None) -> DataFrame:
     """Ingest into the store, then backtest, benchmark and report every valid
     scenario on the stored prices; returns the written reports read back."""
-    from ..operators.calendar import materialize, trading_calendar
     from ..operators.report import render_report
     from ..operators.scenarios import valid_scenarios
-    from ..sources.report_files import read_reports, write_reports
+    from ..sources.report_files import check_target, read_reports, write_reports
     from .scenarios import scenario_summaries
+    path = output_path or scratch_path(spark, "vendor_reports")
+    check_target(spark, path, overwrite)
     prices = read_prices(spark, build_store(spark, tables_dir, store_path))
     valid = valid_scenarios(T.scenarios(spark, tables_dir))
     report = render_report(scenario_summaries(prices, materialize(trading_calendar(prices)), valid))
-    path = output_path or scratch_path(spark, "vendor_reports")
     write_reports(report, path, "overwrite" if overwrite else "error")
     return read_reports(spark, path)
 

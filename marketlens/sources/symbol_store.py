@@ -48,7 +48,8 @@ def read_store_rows(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], STORED_ROW_SCHEMA)
     df = spark.read.schema(STORE_SCHEMA).options(**_CSV).csv(path)
     return df.select("download_id", "line_no", V.parse_date("timestamp").alias("trade_date"),
-                     *V.VENDOR_FIELDS, "stock", "change")
+                     # a stored line has all nine fields, so what reads as null was an empty text
+                     *[F.coalesce(c, F.lit("")).alias(c) for c in V.VENDOR_FIELDS], "stock", "change")
 
 
 def read_prices(spark: SparkSession, path: str) -> DataFrame:

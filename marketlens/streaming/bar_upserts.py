@@ -10,20 +10,19 @@ row is ever dropped for arriving late.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.bars import BAR_COLUMNS, KEY
+from ..operators.bars import BAR_COLUMNS, KEY, PANEL_SCHEMA, trade_month
 from ..session import scratch_path
-from ..sources.panel_store import upsert_latest
+from ..sources.panel_store import read_or_empty, upsert_latest
 from ..sources.tables import table_path
 from .common import parquet_stream, run_until_caught_up
 
 
 def upsert_bars(spark: SparkSession, panel_path: str, batch: DataFrame) -> None:
     """Merge one batch of bar loads into the panel table."""
-    upsert_latest(spark, panel_path, batch.withColumn("trade_month", F.date_format("trade_date", "yyyy-MM")),
-                  key_cols=KEY, version_col="loaded_at", partition_col="trade_month")
+    upsert_latest(spark, panel_path, batch.select(*BAR_COLUMNS), key_cols=KEY, version_col="loaded_at",
+                  partition_col="trade_month", partition=trade_month())
 
 
 def start_bar_upserts(spark: SparkSession, source_path: str, panel_path: str, checkpoint_path: str,
@@ -37,7 +36,7 @@ def start_bar_upserts(spark: SparkSession, source_path: str, panel_path: str, ch
 
 
 def read_panel(spark: SparkSession, panel_path: str) -> DataFrame:
-    return spark.read.parquet(panel_path).select(*BAR_COLUMNS)
+    return read_or_empty(spark, panel_path, PANEL_SCHEMA).select(*BAR_COLUMNS)
 
 
 def stream_bar_upserts(spark: SparkSession, tables_dir: str, work_path: str | None = None) -> DataFrame:

@@ -24,7 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import backtest as BT
 from ..operators import calendar as C
+from ..operators.bars import PANEL_SCHEMA
 from ..session import scratch_path
+from ..sources.panel_store import read_or_empty
 from ..sources.tables import table_path
 from .bar_upserts import upsert_bars
 from .common import parquet_stream, run_until_caught_up
@@ -49,7 +51,7 @@ def record_dates(dates_path: str, touched: DataFrame, batch_id: int) -> None:
 
 
 def stream_calendar(spark: SparkSession, dates_path: str) -> DataFrame:
-    return C.trading_calendar(spark.read.parquet(dates_path).select("trade_date"))
+    return C.trading_calendar(read_or_empty(spark, dates_path, "trade_date date, batch int").select("trade_date"))
 
 
 def recompute_signal_dates(spark: SparkSession, panel_path: str, log_path: str, touched: DataFrame,
@@ -62,10 +64,9 @@ def recompute_signal_dates(spark: SparkSession, panel_path: str, log_path: str,
               .select(F.col("signal_date").alias("trade_date")))
     signals = F.broadcast(touched.unionByName(before).distinct().withColumnRenamed("trade_date", "signal_date"))
     sig_pairs = pairs.join(signals, "signal_date", "left_semi")
-    # only the signal dates' bars are read: the join on the panel's month
-    # partition column lets dynamic partition pruning skip the other months
-    months = F.broadcast(signals.select(F.date_format("signal_date", "yyyy-MM").alias("trade_month")).distinct())
-    prices = (spark.read.parquet(panel_path).join(months, "trade_month", "left_semi")
+    # the signal dates' months, a few names, prune the panel's partitions
+    months = [r[0] for r in signals.select(F.date_format("signal_date", "yyyy-MM")).distinct().collect()]
+    prices = (read_or_empty(spark, panel_path, PANEL_SCHEMA).where(F.col("trade_month").isin(months))
               .join(signals.withColumnRenamed("signal_date", "trade_date"), "trade_date", "left_semi")
               .select("symbol", "trade_date", "open", "adj_close"))
     alloc = BT.gainer_allocations(prices, sig_pairs, daily_budget).select(
@@ -79,7 +80,7 @@ def recompute_signal_dates(spark: SparkSession, panel_path: str, log_path: str,
 
 def read_allocations(spark: SparkSession, panel_path: str, log_path: str, trading_window: int = WINDOW) -> DataFrame:
     """Current allocations: the newest version per signal date, in the window."""
-    log = spark.read.parquet(log_path)
+    log = read_or_empty(spark, log_path, "signal_date date, symbol string, trade_date date, amount double, version int")
     newest = log.groupBy("signal_date").agg(F.max("version").alias("version"))
     cal = stream_calendar(spark, _dates_path(log_path))
     window = F.broadcast(C.latest_dates(cal, trading_window).withColumnRenamed("trade_date", "signal_date"))

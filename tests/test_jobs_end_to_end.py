@@ -151,7 +151,7 @@ def test_vendor_stream_equals_store_refresh(spark, small_dir, tmp_path):
         shutil.copyfile(src, dst)
     work = str(tmp_path / "work")
     downloads = spark.read.parquet(os.path.join(small_dir, "downloads.parquet"))
-    vendor_ingest.start_vendor_ingest(spark, str(land / "load*.parquet"), downloads, work + "/state",
+    vendor_ingest.start_vendor_ingest(spark, str(land / "load*.parquet"), lambda: downloads, work + "/state",
                                       work + "/store", work + "/ck").awaitTermination()
     ok, why = rows_match(_rows(vendor.read_store_rows(spark, work + "/store")), expected)
     assert ok, why
