@@ -87,18 +87,19 @@ def near_fingerprints(prints: DataFrame, radius: int = 3) -> DataFrame:
             .select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b")).distinct())
 
 
-def with_next(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def with_next(docs: DataFrame, id_col: str = "doc_id", ids: DataFrame | None = None) -> DataFrame:
     """``docs`` with a struct column ``next``: the row of the next lower id; the lowest is followed by the highest.
 
     Ids are cut into ranges by their quantiles, and the highest row of each
     range also stands at the end of the range above, so neighbours always meet
     in one range.  The number of ranges grows as the square root of the rows.
     Rows of equal id follow each other in any fixed order of their content;
-    rows without an id come last.
+    rows without an id come last.  ``ids`` may give a table with the same ids
+    that is cheaper to read than ``docs``.
     """
     place = F.coalesce(F.col(id_col).cast("long"), F.lit(LAST))
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), place.alias("place"))
-    places = rows.select("place")
+    places = (docs if ids is None else ids).select(place.alias("place"))
     ranges = max(1, math.isqrt(places.count()) // 2)
     cuts = np.unique(np.array(places.agg(F.percentile_approx(
         "place", F.array(*[F.lit(i / ranges) for i in range(1, ranges + 1)]), F.lit(10 * ranges))).first()[0] or [], np.int64))[:-1]

@@ -43,7 +43,7 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     own = fingerprints.add_fingerprints(docs.withColumn("body", F.col("text")), {"body": "own"})
     length = F.char_length("text")
     third = F.floor(length / 3).cast("int")
-    edited = fingerprints.with_next(own).select(
+    edited = fingerprints.with_next(own, ids=docs).select(
         "doc_id", length.cast("long").alias("n_chars"), "own", F.col("next.own").alias("following"),
         F.concat(F.substring(F.col("text"), F.lit(1), length - third), F.substring(F.col("next.text"), F.lit(1), third)).alias("edited"))
     edited = edited.withColumn("edited_sha256", F.sha2("edited", 256))
