@@ -55,16 +55,14 @@ def suffix_automaton(text: str) -> list[dict[str, int]]:
 
 def phrases(moves: list[dict[str, int]], word: str) -> int:
     """How many longest matches ``word`` falls into; an unknown character is a phrase of its own."""
-    count, state = 1, 0
+    count = state = 0
     for char in word:
-        following = moves[state].get(char)
+        following = moves[state].get(char) if state else None
         if following is None:
-            count += state != 0
+            count += 1
             following = moves[0].get(char, 0)
-            if not following:
-                count += 1
         state = following
-    return count - (state == 0 and len(word) > 0)
+    return count
 
 
 class LanguageModel:

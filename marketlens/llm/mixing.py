@@ -79,7 +79,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     quota = F.least(F.floor(claim + 0.5), F.floor(F.col("blocks") * most_repeats))
     once_more = F.floor((F.col("quota") % F.col("blocks")) * F.col("shard_size") / F.col("blocks"))
     return (placed.withColumn("blocks", blocks).withColumn("quota", quota)
-            .withColumn("copies", F.floor(F.col("quota") / F.col("blocks")).cast("int"))
+            .withColumn("copies", F.when(F.col("size") > 0, F.floor(F.col("quota") / F.col("blocks"))).otherwise(0).cast("int"))
             .withColumn("extra", F.greatest(F.lit(0), F.least(F.col("size"), once_more - F.col("start"))).cast("long"))
             .select("doc_id", "source", "size", "source_size", "target", "copies", "extra",
                     (F.col("copies") * F.col("size") + F.col("extra")).alias("taken")))
