@@ -119,7 +119,9 @@ def test_repeated_bar_counts_on_both_sides(spark):
             (D(2020, 1, 3), "AAA", 10.0, 12.0), (D(2020, 1, 3), "AAA", 10.0, 12.0)]
     p = spark.createDataFrame(rows, SCHEMA)
     pos = positions_for(p, C.trading_calendar(p), 10.0, 10)
-    assert pos.count() == 4
+    rows = pos.collect()  # two gainers of 5 each, both valued against both bars of the next day
+    assert [r.amount for r in rows] == [5.0, 5.0]
+    assert sum(r.value for r in rows) == pytest.approx(2 * 5.0 * 2 * 1.2)
 
 
 def test_next_day_allocations_ignore_later_prices(spark):
