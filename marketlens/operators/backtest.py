@@ -195,6 +195,24 @@ def scenario_backtests(scenarios: DataFrame, calendar: DataFrame, unit_days: Dat
     )
 
 
+def carried_fund(unit_days: DataFrame, fund: float) -> DataFrame:
+    """One fund carried from trade date to trade date: ``trade_date, fund, cash, peak_ratio``.
+
+    Each day the whole fund is spread over the signals; what is not filled, or
+    all of it on a day without signals, stays as cash.  A day multiplies the
+    fund by the same number whatever its size, so running products over the
+    calendar-sized table of a unit budget give every day's value.
+    """
+    so_far = Window.orderBy("trade_date")
+    idle = F.when(F.col("active") > 0, F.col("unfilled")).otherwise(1.0)
+    grown = F.when(F.col("active") > 0, F.col("value") + F.col("unfilled")).otherwise(1.0)
+    days = (unit_days.select("trade_date", idle.alias("idle"), grown.alias("grown"))
+            .withColumn("fund", F.lit(float(fund)) * F.product("grown").over(so_far)))
+    return days.select("trade_date", "fund",
+                       (F.lag("fund", 1, float(fund)).over(so_far) * F.col("idle")).alias("cash"),
+                       (F.col("fund") / F.greatest(F.lit(float(fund)), F.max("fund").over(so_far))).alias("peak_ratio"))
+
+
 def rolling_backtest(calendar: DataFrame, unit_days: DataFrame, n: int, daily_budget: float) -> DataFrame:
     """The next-day backtest over a window of ``n`` dates ending at every date.
 

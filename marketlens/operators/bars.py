@@ -71,6 +71,27 @@ def daily_gainers(current: DataFrame) -> DataFrame:
                     (F.col("change") / F.col("day_gain")).alias("weight")))
 
 
+def adjust_history(current: DataFrame) -> DataFrame:
+    """Open, high, low and close of each current bar, adjusted for later splits and dividends.
+
+    A bar's ``adjustment`` is the product of the dividend and split parts of
+    all later bars of its symbol; the newest bar has 1.  A part that cannot
+    be computed or is not positive counts as 1.  The window holds one
+    symbol's bars, at most one a trading day.
+    """
+    newest_first = Window.partitionBy("symbol").orderBy(F.desc("trade_date"))
+    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+
+    def part(value):
+        return F.when((value > 0) & ~F.isnan(value), value).otherwise(1.0)
+
+    bars = (current.select(*KEY, "open", "high", "low", "close", "dividend_amount", "split_coefficient")
+            .withColumn("before", F.lead("close").over(newest_first))
+            .withColumn("event", part(1 - F.try_divide("dividend_amount", "before")) * part(F.try_divide(F.lit(1.0), "split_coefficient")))
+            .withColumn("adjustment", F.coalesce(F.product("event").over(later), F.lit(1.0))))
+    return bars.select(*KEY, "adjustment", *[(F.col("adjustment") * F.col(c)).alias(f"adj_{c}") for c in ("open", "high", "low", "close")])
+
+
 def duplicate_bars(bars: DataFrame) -> DataFrame:
     """(symbol, trade_date) pairs loaded more than once, with version counts."""
     adj_ok = F.when(P.valid_price("adj_close"), F.col("adj_close"))

@@ -22,6 +22,7 @@ from .sql import CALENDAR, CURRENT_BARS, VALUED_BARS, momentum_positions, with_c
 BUDGET = 35.0
 WINDOW = 1000
 ROLLING_WINDOW = 250
+FUND = 35000.0
 
 PRICE_COLS = ("symbol", "trade_date", "open", "adj_close")
 
@@ -99,6 +100,14 @@ def momentum_backtest_lookahead(spark: SparkSession, tables_dir: str, daily_budg
                         trading_window, "lookahead")
 
 
+def fund_backtest(spark: SparkSession, tables_dir: str, fund: float = FUND, trading_window: int = WINDOW) -> DataFrame:
+    """The momentum rule with one fund carried from day to day, on unadjusted closes, as adjustments are not gains."""
+    cal = calendar(spark, tables_dir)
+    prices = current(spark, tables_dir).select("symbol", "trade_date", "open", F.col("close").alias("adj_close"))
+    pairs = C.window_pairs(C.trading_day_pairs(cal), trading_window)
+    return BT.carried_fund(BT.unit_day_table(in_window(prices, cal, trading_window), pairs), fund)
+
+
 def symbol_attribution(spark: SparkSession, tables_dir: str, daily_budget: float = BUDGET,
                        trading_window: int = WINDOW) -> DataFrame:
     """The backtest broken down by symbol: allocations, amounts, value, unfilled."""
@@ -240,3 +249,22 @@ SELECT CAST(c.day_rank + 1 AS INTEGER) AS trading_window, c.trade_date AS period
        (SELECT sum(unfilled) / count(*) FROM per_day d WHERE d.signal_rank <= c.day_rank) AS unfilled_share
 FROM cal c
 """
+
+# The fund is carried date by date, by recursion instead of running products.
+FUND_BACKTEST_SQL = (with_ctes(CURRENT_BARS.replace("SELECT *", "SELECT * REPLACE (close AS adj_close)"), VALUED_BARS, CALENDAR,
+                               momentum_positions(1.0, WINDOW)).replace("WITH ", "WITH RECURSIVE ", 1) + f"""
+, days AS (
+  SELECT p.trade_date, p.trade_rank, count(pos.symbol) AS signals, sum(pos.value) AS value, sum(pos.unfilled) AS unfilled
+  FROM pairs p LEFT JOIN pos USING (trade_date) GROUP BY ALL
+),
+carried AS (
+  SELECT CAST(NULL AS DATE) AS trade_date, least({WINDOW}, (SELECT count(*) FROM cal)) - 1 AS trade_rank,
+         CAST({FUND} AS DOUBLE) AS fund, CAST(0 AS DOUBLE) AS cash, CAST({FUND} AS DOUBLE) AS peak
+  UNION ALL
+  SELECT trade_date, trade_rank, fund, cash, greatest(peak, fund)
+  FROM (SELECT d.trade_date, d.trade_rank, c.peak, CASE WHEN signals > 0 THEN c.fund * (value + unfilled) ELSE c.fund END AS fund,
+               CASE WHEN signals > 0 THEN c.fund * unfilled ELSE c.fund END AS cash
+        FROM carried c JOIN days d ON d.trade_rank = c.trade_rank - 1)
+)
+SELECT trade_date, fund, cash, fund / peak AS peak_ratio FROM carried WHERE trade_date IS NOT NULL
+""")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators import bars as B
 from ..operators import calendar as C
+from ..operators.stop_loss import stop_loss_outcomes as settle_purchases
 from ..session import scratch_path
 from ..sources import tables as T
 from ..sources.panel_store import read_or_empty, upsert_latest
@@ -47,6 +48,17 @@ def merge_bar_versions(spark: SparkSession, tables_dir: str, panel_path: str | N
     return read_or_empty(spark, path, B.PANEL_SCHEMA).select(*B.BAR_COLUMNS)
 
 
+def adjust_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every current bar's prices, made comparable across later splits and dividends."""
+    return B.adjust_history(current(spark, tables_dir))
+
+
+def stop_loss_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When a fall by a tenth, or 20 bars without a new high, would have sold each possible purchase."""
+    priced = current(spark, tables_dir).select("symbol", "trade_date", F.col("adj_close").alias("price"))
+    return settle_purchases(priced.where((F.col("price") > 0) & ~F.isnan("price")))
+
+
 def duplicate_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(symbol, trade_date) pairs loaded more than once, with repeat and version counts."""
     return B.duplicate_bars(T.daily_bars(spark, tables_dir))
@@ -229,3 +241,24 @@ SELECT trade_date, count(*) AS bar_count,
        list({'symbol': symbol, 'open': open, 'adj_close': adj_close} ORDER BY symbol) AS bars
 FROM cur GROUP BY trade_date
 """
+
+ADJUST_PRICE_HISTORY_SQL = with_ctes(CURRENT_BARS) + """
+, parts AS (
+  SELECT *, 1 - dividend_amount / nullif(lag(close) OVER (PARTITION BY symbol ORDER BY trade_date), 0) AS dividend_part,
+         1 / nullif(split_coefficient, 0) AS split_part
+  FROM cur
+),
+events AS (
+  SELECT *, CASE WHEN dividend_part > 0 AND NOT isnan(dividend_part) THEN dividend_part ELSE 1 END
+          * CASE WHEN split_part > 0 AND NOT isnan(split_part) THEN split_part ELSE 1 END AS event
+  FROM parts
+),
+adjusted AS (
+  SELECT *, coalesce(product(event) OVER (PARTITION BY symbol ORDER BY trade_date
+                                          ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1) AS adjustment
+  FROM events
+)
+SELECT symbol, trade_date, adjustment, adjustment * open AS adj_open, adjustment * high AS adj_high,
+       adjustment * low AS adj_low, adjustment * close AS adj_close
+FROM adjusted
+"""

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.prices import valid_price
 from ..operators import vendor as VO
+from ..operators.bars import current_bars
 from ..operators.calendar import materialize, trading_calendar
 from ..session import scratch_path
 from ..sources import tables as T
@@ -130,6 +132,16 @@ def read_symbol_store(spark: SparkSession, tables_dir: str, store_path: str | No
     return read_prices(spark, build_store(spark, tables_dir, store_path))
 
 
+def store_vs_panel_agreement(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
+    """Adjusted closes of the symbol store beside those of the curated panel, where both have the bar."""
+    stored = (read_symbol_store(spark, tables_dir, store_path).groupBy("symbol", "trade_date")
+              .agg(F.max("adj_close").alias("store_adj_close")))
+    panel = (current_bars(T.vendor_symbol_bars(spark, tables_dir))
+             .select("symbol", "trade_date", F.when(valid_price("adj_close"), F.col("adj_close")).alias("panel_adj_close")))
+    return (stored.join(panel, ["symbol", "trade_date"])
+            .withColumn("difference", F.col("store_adj_close") - F.col("panel_adj_close")))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 # ---------------------------------------------------------------------------
@@ -283,6 +295,16 @@ FROM (SELECT o.*,
       FROM downloads o) l
 """
 
+STORE_VS_PANEL_AGREEMENT_SQL = _STORE_ROWS + """,
+panel AS (
+  SELECT symbol, trade_date, CASE WHEN NOT isnan(adj_close) THEN adj_close END AS panel_adj_close
+  FROM vendor_symbol_bars QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY loaded_at DESC) = 1
+)
+SELECT symbol, trade_date, max(adj_close) AS store_adj_close, any_value(panel_adj_close) AS panel_adj_close,
+       max(adj_close) - any_value(panel_adj_close) AS difference
+FROM cur JOIN panel USING (symbol, trade_date) GROUP BY symbol, trade_date
+"""
+
 READ_SYMBOL_STORE_SQL = _STORE_ROWS + "\nSELECT trade_date, symbol, open, adj_close FROM cur"
 
 # ---------------------------------------------------------------------------

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 # Tables the jobs read, with the columns each job may touch.
-TABLES = ("daily_bars", "vendor_lines", "downloads", "tickers", "scenarios")
+TABLES = ("daily_bars", "vendor_symbol_bars", "vendor_lines", "downloads", "tickers", "scenarios")
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -21,6 +21,10 @@ def daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "daily_bars")
 
 
+def vendor_symbol_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "vendor_symbol_bars")
+
+
 def vendor_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "vendor_lines")
 
