@@ -114,7 +114,6 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     """``node, component`` of the sets (``set, size, grams``) that have a partner."""
-    spark = sets.sparkSession
     allowed = F.floor(F.col("size") * (100 - percent) / 100)
     entries = sets.select("set", "size", F.explode("grams").alias("gram"))
     shared = entries.groupBy("gram").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
@@ -124,7 +123,7 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     meeting_sets = stored(ranked.select("set", "size", F.slice("grams", F.lit(1), F.col("meeting").cast("int"))["gram"].alias("meeting")),
                           "columns")
     meeting = meeting_sets.select("set", "size", F.explode("meeting").alias("gram"))
-    edges, known = spark.createDataFrame([], "a long, b long"), None
+    known = None
     for turn in range(STAR_ROUNDS + 1):
         open_rows = meeting.withColumn("group", F.col("set")) if known is None else (
             meeting.join(known.select(F.col("node").alias("set"), "component"), "set", "left")
@@ -151,9 +150,22 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
                      .select(F.col("l.set").alias("a"), F.col("r.set").alias("b")))
         found = stored(similar_pairs(pairs, sets, percent), "links")
         if not found.isEmpty():
-            edges = edges.unionByName(found)
-            known = connected_components(edges)
-    return known if known is not None else spark.createDataFrame([], "node long, component long")
+            known = connected_components(found) if known is None else joined_groups(known, found)
+    return known if known is not None else sets.sparkSession.createDataFrame([], "node long, component long")
+
+
+def joined_groups(known: DataFrame, links: DataFrame) -> DataFrame:
+    """``known`` (``node, component``) with the groups joined that new ``links`` (``a, b``) connect.
+
+    Only the groups that a link touches are worked on, not the links found before.
+    """
+    for end in ("a", "b"):
+        links = (links.join(known.select(F.col("node").alias(end), "component"), end, "left")
+                 .withColumn(end, F.coalesce("component", end)).drop("component"))
+    joined = connected_components(links)
+    moved = (known.join(joined.select(F.col("node").alias("component"), F.col("component").alias("into")), "component", "left")
+             .select("node", F.coalesce("into", "component").alias("component")))
+    return stored(moved.unionByName(joined.join(known, "node", "left_anti")), "groups")
 
 
 def within(a: str, b: str, percent: int):
