@@ -120,23 +120,25 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     ranked = (entries.join(shared, "gram").groupBy("set", "size")
               .agg(F.sort_array(F.collect_list(F.struct("rows", "gram"))).alias("grams"))
               .withColumn("meeting", allowed + 1 - (F.col("size") - F.size("grams"))).where("meeting > 0"))
-    meeting_sets = stored(ranked.select("set", "size", F.slice("grams", F.lit(1), F.col("meeting").cast("int"))["gram"].alias("meeting")),
-                          "columns")
-    meeting = meeting_sets.select("set", "size", F.explode("meeting").alias("gram"))
+    meeting_sets = stored(ranked.select("set", "size", F.size("grams").alias("shared"),
+                                        F.slice("grams", F.lit(1), F.col("meeting").cast("int"))["gram"].alias("meeting")), "columns")
+    meeting = meeting_sets.select("set", "size", "shared", F.explode("meeting").alias("gram"))
     known = None
     for turn in range(STAR_ROUNDS + 1):
         open_rows = meeting.withColumn("group", F.col("set")) if known is None else (
             meeting.join(known.select(F.col("node").alias("set"), "component"), "set", "left")
-            .select("set", "size", "gram", F.coalesce("component", "set").alias("group")))
+            .select("set", "size", "shared", "gram", F.coalesce("component", "set").alias("group")))
         if known is not None:
             undecided = (open_rows.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high"))
                          .where("low < high").select("gram"))
             open_rows = open_rows.join(undecided, "gram")
         if turn < STAR_ROUNDS:
-            centre = F.min(F.struct(F.xxhash64(F.lit(turn), "set"), "set", "size", "group")).alias("centre")
+            # a row with few columns of its own is near the middle of its group and links to most others
+            order = F.pmod(F.xxhash64(F.lit(turn), "set"), F.lit(1 << 20)) * F.pow(1 + F.col("size") - F.col("shared"), F.lit(2))
+            centre = F.min(F.struct(order, "set", "size", "shared", "group")).alias("centre")
             pairs = (open_rows.join(open_rows.groupBy("gram").agg(centre), "gram")
                      .where("centre.group != group")
-                     .where(within("size", "centre.size", percent))
+                     .where(can_overlap("size", "shared", "centre.size", "centre.shared", percent))
                      .groupBy(F.col("set").alias("a"), F.col("centre.set").alias("b")).agg(F.count(F.lit(1)).alias("common"))
                      .groupBy("a").agg(F.max_by("b", F.struct("common", "b")).alias("b")))
         else:
@@ -144,7 +146,7 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
             left, right = rest.alias("l"), rest.alias("r")
             common = F.array_intersect("l.meeting", "r.meeting")
             pairs = (left.join(right, (F.col("l.gram") == F.col("r.gram")) & (F.col("l.group") < F.col("r.group"))
-                               & within("l.size", "r.size", percent)
+                               & can_overlap("l.size", "l.shared", "r.size", "r.shared", percent)
                                & (F.get(common, F.lit(0)) == F.col("l.gram"))  # a pair meets once, in its rarest column
                                & can_reach(F.size(common), "l.size", "r.size", percent))
                      .select(F.col("l.set").alias("a"), F.col("r.set").alias("b")))
@@ -168,9 +170,12 @@ def joined_groups(known: DataFrame, links: DataFrame) -> DataFrame:
     return stored(moved.unionByName(joined.join(known, "node", "left_anti")), "groups")
 
 
-def within(a: str, b: str, percent: int):
-    """Whether the smaller size can make up ``percent`` of a union that holds the larger set."""
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def can_overlap(a: str, shared_a: str, b: str, shared_b: str, percent: int):
+    """Whether sets of sizes ``a`` and ``b`` can share ``percent`` of their union.
+
+    They have in common at most the columns that either shares with any row.
+    """
+    return (100 + percent) * F.least(shared_a, shared_b) >= percent * (F.col(a) + F.col(b))
 
 
 def can_reach(common, a: str, b: str, percent: int):
