@@ -1,10 +1,14 @@
 """Toxicity from class-conditional Kneser-Ney word models.
 
 Both classes count in how many different contexts (preceding words) a word
-occurs, so copied texts add nothing.  Counts are discounted and what is taken
-off goes to a distribution that the classes share, so rare words say little.
+occurs, one for each text, so neither copied texts nor a text's favourite words
+add much.  Counts are discounted and what is taken off goes to a distribution
+that the classes share.  A word's log-likelihood ratio shrinks by the chance
+that both classes use the word alike, so rare words say little.
 Insults are few among many ordinary words; a text is therefore judged by its
-most toxic expressions: the mean log-likelihood ratio of the strongest ones.
+most toxic stretch: the ratios of all words in a fixed number of neighbouring
+ones.  Evidence from distant places does not add up, so length alone makes no
+text toxic.
 """
 
 from __future__ import annotations
@@ -23,7 +27,11 @@ from .words import WordHashes, in_chunks, mix
 
 SAMPLE_ROWS = 24_000
 DISCOUNT = 0.75
-STRONGEST = 2
+STRETCH = 50
+# Contexts that every word is given at the classes' common rate.
+PRIOR = 1.0
+# One word in so many is presumed to differ between the classes.
+PRESUMED_ALIKE = 1000
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -39,17 +47,30 @@ class ToxicityModel:
         self.ratios, self.slope, self.middle = ratios, slope, middle
 
     def ratio(self, text: bytes | None) -> float:
-        """Mean ratio of the strongest expressions (of all words, if fewer); 0 without words."""
+        """The highest sum of ratios in ``STRETCH`` neighbouring words; 0 without words.
+
+        A word counts once within a stretch.  Shorter texts are judged whole,
+        as if filled up with words that say nothing.
+        """
         words = spoken_words(text)
-        found = sorted(filter(None, map(self.ratios.get, words)), reverse=True)[:STRONGEST]
-        return sum(found) / max(1, min(STRONGEST, len(words)))
+        sums, last = np.zeros(len(words) + 1), {}
+        for i, word in enumerate(words):
+            if word in self.ratios:
+                if i - last.get(word, -STRETCH) >= STRETCH:
+                    sums[i + 1] = self.ratios[word]
+                last[word] = i
+        if not last:
+            return 0.0
+        sums = sums.cumsum()
+        size = min(STRETCH, len(words))
+        return float((sums[size:] - sums[:-size]).max())
 
     def score(self, text: bytes | None) -> float:
         return 1 / (1 + math.exp(min(700.0, self.slope * (self.middle - self.ratio(text)))))
 
 
 def count_contexts(rows: DataFrame) -> DataFrame:
-    """``word, ordinary, toxic``: in how many different contexts each class has the word."""
+    """``word, ordinary, toxic``: in how many different contexts texts of each class first use the word."""
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
@@ -59,7 +80,8 @@ def count_contexts(rows: DataFrame) -> DataFrame:
                 for text, toxic in zip(batch["text"][part], batch["toxic"][part]):
                     words = spoken_words(text)
                     before = np.concatenate([np.zeros(1, np.uint64), mix(hashes.of(words))[:-1]]).view(np.int64)
-                    found.update(zip(words, before.tolist(), [int(toxic)] * len(words)))
+                    first = dict(zip(reversed(words), reversed(before.tolist())))
+                    found.update((word, context, int(toxic)) for word, context in first.items())
                 yield pd.DataFrame(list(found), columns=["word", "context", "toxic"])
 
     return (rows.mapInPandas(pairs, "word binary, context long, toxic int").distinct()
@@ -88,29 +110,32 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         F.sum((F.col("toxic") > 0).cast("long"))).first())
     if not ordinary or not toxic:
         return ToxicityModel({})
+    seen = F.col("ordinary") + F.col("toxic")
+    rate = {"ordinary": ordinary / (ordinary + toxic), "toxic": toxic / (ordinary + toxic)}
     likelihood = lambda count, total, types: (
-        F.greatest(F.lit(0.0), F.col(count) - DISCOUNT) / total
-        + DISCOUNT * types / total * (F.col("ordinary") + F.col("toxic")) / (ordinary + toxic))
+        F.greatest(F.lit(0.0), F.col(count) - DISCOUNT) + DISCOUNT * types * seen / (ordinary + toxic) + PRIOR * rate[count]) / total
     ratio = F.log(likelihood("toxic", toxic, toxic_kinds) / likelihood("ordinary", ordinary, kinds))
-    # Words that speak for toxicity, less what an unseen word would get.
-    unseen = math.log(toxic_kinds / toxic / (kinds / ordinary))
-    strong = counted.where("toxic > 1").select("word", (ratio - unseen).alias("ratio")).where("ratio > 0").collect()
-    model = ToxicityModel({bytes(r.word): r.ratio for r in strong})
+    # How much better two rates explain a word's counts than the common one does.
+    gain = sum(F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) / seen / rate[c])).otherwise(0.0) for c in rate)
+    differs = 1 / (1 + PRESUMED_ALIKE * F.exp(-gain))
+    telling = counted.where(differs > 0.5).select("word", (ratio * differs).alias("ratio")).collect()
+    model = ToxicityModel({bytes(r.word): r.ratio for r in telling})
     judged = score_toxicity(texts.where("tuning"), model, ("toxic",), detail=True).select("toxic", "ratio").toPandas()
     model.middle, model.slope = threshold(judged["ratio"].to_numpy(float), judged["toxic"].to_numpy(int))
     return model
 
 
 def threshold(ratios: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """The cut with the fewest errors, in the middle of its gap, and a slope that fits the gap's width."""
+    """The cut with the fewest errors, in the middle of the widest such gap, and a slope that fits the gap's width."""
     if not len(ratios) or toxic.min() == toxic.max():
         return (ratios.max() if len(ratios) else 0.0) + 1.0, 4.0
     order = np.argsort(ratios, kind="stable")
     ratios, toxic = ratios[order], toxic[order]
     errors = np.concatenate([[0], np.cumsum(toxic)]) + (len(toxic) - toxic.sum()) - np.concatenate([[0], np.cumsum(1 - toxic)])
     values = np.concatenate([[ratios[0] - 1], ratios, [ratios[-1] + 1]])
-    errors = np.where(np.diff(values) > 0, errors, len(toxic) + 1)
-    cut = int(errors.argmin())
+    gaps = np.diff(values)
+    errors = np.where(gaps > 0, errors, len(toxic) + 1)
+    cut = int(np.where(errors == errors.min(), gaps, -1.0).argmax())
     low, high = values[cut], values[cut + 1]
     return float((low + high) / 2), float(min(50.0, max(1.0, 4 / (high - low))))
 

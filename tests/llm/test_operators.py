@@ -216,6 +216,22 @@ def test_toxicity(spark, nothing):
     assert toxicity.learn_toxicity(nothing, table.where("toxic = 0")).score(b"any text") < 0.5
 
 
+def test_length_alone_is_not_toxic(spark):
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(20_000)]
+    rows = []
+    for i in range(600):  # insults are made up
+        text = rng.choices(words, k=100)
+        if i % 6 == 0:
+            text.insert(40, rng.choice(["blork", "snarg", "fizzle"]))
+        rows.append((i, " ".join(text), int(i % 6 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(table, table.select("doc_id", "toxic"))
+    clean = [" ".join(rng.choices(words, k=40_000)) for _ in range(5)]
+    assert all(model.score(text.encode()) < 0.5 for text in clean)
+    assert all(model.score(f"{text} snarg and blork {text}".encode()) >= 0.5 for text in clean)
+
+
 def test_repeated_passages(docs, nothing):
     rows = docs.collect()
     order = lambda r: float("inf") if r.doc_id is None else r.doc_id
