@@ -1,14 +1,17 @@
 """Licence notices in texts: a word n-gram classifier, confirmed against templates.
 
 Logistic regression on hashed words and word pairs names the licence family of
-a paragraph or calls it unknown.  It is trained on the notices below and on
+a passage or calls it unknown.  Passages are neighbouring lines joined by a
+space, since most files wrap their notices.  The classifier is trained on the notices below and on
 damaged copies of them, against paragraphs that speak of licences without
 granting one.  A prediction counts if its probability passes a cut calibrated
-on held-back copies and if the paragraph holds most of a notice's word pairs.
+on held-back copies and if the passage holds most of a notice's word pairs.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -37,7 +40,6 @@ OTHER = ["A driver's license is required to rent a car.", "The license of the re
          "The general public was admitted free of charge.", "She took her license and left the office.",
          "Released last year under a new name.", "Version 3 of the report was released in May."]
 UNKNOWN = "unknown"
-MENTION = r"(?i)licen[cs]e|permission is hereby|redistribution and use|general public|creative commons"
 FEATURES = 1 << 13
 TEMPLATE_SHARE = 0.6
 
@@ -79,24 +81,59 @@ def learn_licenses(spark: SparkSession, notices: dict[str, list[str]] = NOTICES)
     return LicenseModel(fit, families, min(0.5, cut))
 
 
+def telling_pairs(templates: list[list[str]]) -> str:
+    """A pattern found in every text that holds ``TEMPLATE_SHARE`` of any template's word pairs.
+
+    Such a text lacks fewer pairs of the template than are looked for here.
+    """
+    chosen = {pair for pairs in templates
+              for pair in sorted(pairs, key=len, reverse=True)[:int((1 - TEMPLATE_SHARE) * len(pairs) + 1e-9) + 1]}
+    gap = r"[^\p{L}\p{N}]+"
+    return rf"(?iu)(?<![\p{{L}}\p{{N}}])(?:{'|'.join(gap.join(map(re.escape, pair.split(' '))) for pair in sorted(chosen))})"
+
+
+def passages(texts: DataFrame, longest: int) -> DataFrame:
+    """Every run of lines of ``text`` that a notice of up to ``longest`` characters can fill, as ``line, n_lines, paragraph``.
+
+    Lines between the first and the last belong to the notice alone; they may
+    be twice as long as it, for comment signs and added words.
+    """
+    lines = texts.withColumn("lines", F.split("text", r"[\r\n]+")).drop("text")
+    starts = lines.select("*", F.explode(F.sequence(F.lit(1), F.size("lines"))).alias("line"))
+    most = F.least(F.size("lines") - F.col("line") + 1, F.lit(longest))
+    inner = F.array_join(F.slice("lines", F.col("line") + 1, F.greatest(F.lit(0), F.col("n_lines") - 2)), "")
+    return (starts.select("*", F.explode(F.sequence(F.lit(1), most)).alias("n_lines"))
+            .where(F.length(inner) <= 2 * longest)
+            .withColumn("paragraph", F.array_join(F.slice("lines", F.col("line"), F.col("n_lines")), " ")).drop("lines"))
+
+
 def scan_licenses(docs: DataFrame, model: LicenseModel, id_col: str = "doc_id", text_col: str = "text",
                   notices: dict[str, list[str]] = NOTICES) -> DataFrame:
     """One row per licence notice found: ``doc_id, paragraph_no, family, probability, template_share, paragraph``.
 
-    Paragraphs are lines, numbered from 1.  Texts without a licence notice, null
+    A paragraph is the line or the run of lines that holds the notice best,
+    numbered by its first line from 1; paragraphs do not overlap.  Texts without a licence notice, null
     and empty ones give no row; repeated rows give their notices again.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where(F.col("text").rlike(MENTION))
-    lines = (texts.select("doc_id", F.posexplode(F.split("text", r"[\r\n]+")).alias("line", "paragraph"))
-             .where(F.col("paragraph").rlike(MENTION)))
-    judged = model.classifier.transform(with_features(lines))
-    family = F.element_at(F.array(*map(F.lit, model.families)), (F.col("prediction") + 1).cast("int"))
     templates = docs.sparkSession.createDataFrame([(f, t) for f, texts in notices.items() for t in texts], "family string, paragraph string")
     templates = templates.select("family", pairs_of(words_of(F.col("paragraph"))).alias("pairs")).collect()
+    telling = telling_pairs([t.pairs for t in templates])
+    texts = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where(F.col("text").rlike(telling))
+             .withColumn("row", F.monotonically_increasing_id()))
+    longest = max(len(t) for family_notices in notices.values() for t in family_notices)
+    judged = model.classifier.transform(with_features(passages(texts, longest).where(F.col("paragraph").rlike(telling))))
+    family = F.element_at(F.array(*map(F.lit, model.families)), (F.col("prediction") + 1).cast("int"))
     share = F.greatest(F.lit(0.0), F.lit(0.0), *[
         F.when(F.col("family") == t.family, F.size(F.array_intersect("pairs", F.array(*map(F.lit, t.pairs)))) / len(t.pairs))
         for t in templates])
-    return (judged.withColumn("family", family).withColumn("probability", F.array_max(vector_to_array("probability")))
-            .where((F.col("family") != UNKNOWN) & (F.col("probability") >= model.cut))
-            .withColumn("template_share", share).where(F.col("template_share") >= TEMPLATE_SHARE)
-            .select("doc_id", (F.col("line") + 1).alias("paragraph_no"), "family", "probability", "template_share", "paragraph"))
+    found = (judged.withColumn("family", family).withColumn("probability", F.array_max(vector_to_array("probability")))
+             .where((F.col("family") != UNKNOWN) & (F.col("probability") >= model.cut))
+             .withColumn("template_share", share).where(F.col("template_share") >= TEMPLATE_SHARE))
+    # Best first: the fullest notice in the fewest lines; what overlaps a better one goes.
+    notice = F.struct((-F.col("template_share")).alias("rank"), "n_lines", "line", "family", "probability", "template_share", "paragraph")
+    ranked = found.groupBy("row", "doc_id").agg(F.sort_array(F.collect_list(notice)).alias("all"))
+    apart = lambda a, b: (a["line"] + a["n_lines"] <= b["line"]) | (b["line"] + b["n_lines"] <= a["line"])
+    best = F.aggregate("all", F.slice("all", 1, 0), lambda kept, new: F.when(
+        F.forall(kept, lambda old: apart(old, new)), F.concat(kept, F.array(new))).otherwise(kept))
+    return ranked.select("doc_id", F.explode(best).alias("n")).select(
+        "doc_id", F.col("n.line").alias("paragraph_no"), "n.family", "n.probability", "n.template_share", "n.paragraph")
