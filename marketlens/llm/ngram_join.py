@@ -26,13 +26,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .components import connected_components, stored
+from .components import stored
 from .id_filter import build_filter
+from .set_links import linked_sets
 from .sharing import held
 from .words import WordHashes, in_chunks, ngram_hashes
 
 BLOCKS = 4
-STAR_ROUNDS = 4
 
 
 def ngram_set(words: np.ndarray, n: int) -> np.ndarray:
@@ -102,86 +102,6 @@ def full_rows(docs: DataFrame, n: int, heads) -> DataFrame:
     return docs.mapInPandas(rows, "digest binary, size long, grams array<long>")
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose overlap reaches ``percent`` of their union."""
-    own = sets.select(F.col("set").alias("a"), F.col("size").alias("size_a"), F.col("grams").alias("grams_a"))
-    other = sets.select(F.col("set").alias("b"), F.col("size").alias("size_b"), F.col("grams").alias("grams_b"))
-    return (pairs.join(own, "a").join(other, "b")
-            .withColumn("overlap", F.size(F.array_intersect("grams_a", "grams_b")))
-            .where(100 * F.col("overlap") >= percent * (F.col("size_a") + F.col("size_b") - F.col("overlap")))
-            .select("a", "b"))
-
-
-def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """``node, component`` of the sets (``set, size, grams``) that have a partner."""
-    allowed = F.floor(F.col("size") * (100 - percent) / 100)
-    entries = sets.select("set", "size", F.explode("grams").alias("gram"))
-    shared = entries.groupBy("gram").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
-    ranked = (entries.join(shared, "gram").groupBy("set", "size")
-              .agg(F.sort_array(F.collect_list(F.struct("rows", "gram"))).alias("grams"))
-              .withColumn("meeting", allowed + 1 - (F.col("size") - F.size("grams"))).where("meeting > 0"))
-    meeting_sets = stored(ranked.select("set", "size", F.slice("grams", F.lit(1), F.col("meeting").cast("int"))["gram"].alias("meeting")),
-                          "columns")
-    meeting = meeting_sets.select("set", "size", F.explode("meeting").alias("gram"))
-    known = None
-    for turn in range(STAR_ROUNDS + 1):
-        open_rows = meeting.withColumn("group", F.col("set")) if known is None else (
-            meeting.join(known.select(F.col("node").alias("set"), "component"), "set", "left")
-            .select("set", "size", "gram", F.coalesce("component", "set").alias("group")))
-        if known is not None:
-            undecided = (open_rows.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-                         .where("low < high").select("gram"))
-            open_rows = open_rows.join(undecided, "gram")
-        if turn < STAR_ROUNDS:
-            centre = F.min(F.struct(F.xxhash64(F.lit(turn), "set"), "set", "size", "group")).alias("centre")
-            pairs = (open_rows.join(open_rows.groupBy("gram").agg(centre), "gram")
-                     .where("centre.group != group")
-                     .where(within("size", "centre.size", percent))
-                     .groupBy(F.col("set").alias("a"), F.col("centre.set").alias("b")).agg(F.count(F.lit(1)).alias("common"))
-                     .groupBy("a").agg(F.max_by("b", F.struct("common", "b")).alias("b")))
-        else:
-            rest = open_rows.join(meeting_sets.select("set", "meeting"), "set")
-            left, right = rest.alias("l"), rest.alias("r")
-            common = F.array_intersect("l.meeting", "r.meeting")
-            pairs = (left.join(right, (F.col("l.gram") == F.col("r.gram")) & (F.col("l.group") < F.col("r.group"))
-                               & within("l.size", "r.size", percent)
-                               & (F.get(common, F.lit(0)) == F.col("l.gram"))  # a pair meets once, in its rarest column
-                               & can_reach(F.size(common), "l.size", "r.size", percent))
-                     .select(F.col("l.set").alias("a"), F.col("r.set").alias("b")))
-        found = stored(similar_pairs(pairs, sets, percent), "links")
-        if not found.isEmpty():
-            known = connected_components(found) if known is None else joined_groups(known, found)
-    return known if known is not None else sets.sparkSession.createDataFrame([], "node long, component long")
-
-
-def joined_groups(known: DataFrame, links: DataFrame) -> DataFrame:
-    """``known`` (``node, component``) with the groups joined that new ``links`` (``a, b``) connect.
-
-    Only the groups that a link touches are worked on, not the links found before.
-    """
-    for end in ("a", "b"):
-        links = (links.join(known.select(F.col("node").alias(end), "component"), end, "left")
-                 .withColumn(end, F.coalesce("component", end)).drop("component"))
-    joined = connected_components(links)
-    moved = (known.join(joined.select(F.col("node").alias("component"), F.col("component").alias("into")), "component", "left")
-             .select("node", F.coalesce("into", "component").alias("component")))
-    return stored(moved.unionByName(joined.join(known, "node", "left_anti")), "groups")
-
-
-def within(a: str, b: str, percent: int):
-    """Whether the smaller size can make up ``percent`` of a union that holds the larger set."""
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
-
-
-def can_reach(common, a: str, b: str, percent: int):
-    """Whether sets with ``common`` shared columns among those they meet in can still overlap enough.
-
-    Beyond the last meeting column of one of them, at most the columns left there are shared.
-    """
-    left = F.greatest(a, b) - F.floor(F.greatest(a, b) * (100 - percent) / 100) - 1
-    return (100 + percent) * (common + left) >= percent * (F.col(a) + F.col(b))
-
-
 def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``doc_id, n_shingles, component_id``.

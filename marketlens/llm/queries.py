@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from marketlens.sources.tables import read_table
 
-from . import (exact_dedup, fingerprints, language_id, license_scan, mixing, ngram_join, sentencepiece_codec,
-               substring_dedup, toxicity, url_filter)
+from . import (exact_dedup, fingerprints, language_id, license_scan, minhash, mixing, ngram_join, ranked_search,
+               sentencepiece_codec, substring_dedup, toxicity, url_filter)
 
 PIECE_MODEL = "piece_bpe_32k.model"
 URL_RULES = [url_filter.Rule("allow", "com"), url_filter.Rule("block", "example.com", "/en/"),
@@ -104,3 +104,13 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the runs of 13 words that an earlier document has."""
     return substring_dedup.remove_repeats(read_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find where its text has leaked to."""
+    return ranked_search.search_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def sketched_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85% of their runs of five words, found by MinHash."""
+    return minhash.near_duplicates(read_table(spark, tables_dir, "documents"), n=5, percent=85)
