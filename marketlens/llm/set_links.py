@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from .components import connected_components, stored
 
 STAR_ROUNDS = 4
+STAR_CENTRES = 8
 
 
 def can_overlap(a: str, shared_a: str, b: str, shared_b: str, percent: int) -> Column:
@@ -63,16 +64,20 @@ def undecided(meetings: DataFrame, known: DataFrame | None) -> DataFrame:
 
 
 def star_pairs(rows: DataFrame, turn: int, percent: int) -> DataFrame:
-    """For each row the central row of another group that it meets most often, as ``a, b``.
+    """For each row some central rows of other groups, those it meets most often first, as ``a, b``.
 
-    A row with few columns of its own is near the middle of its group and links to most others.
+    A row with few columns of its own is near the middle of its group and links
+    to most others.  The first turn finds one such row for all places of a
+    group; later ones choose in each place anew, for rows that link to others only.
     """
-    order = F.pmod(F.xxhash64(F.lit(turn), "set"), F.lit(1 << 20)) * F.pow(1 + F.col("size") - F.col("shared"), F.lit(2))
+    chance = F.xxhash64(F.lit(turn), "set") if turn == 0 else F.xxhash64(F.lit(turn), "set", "place")
+    order = F.pmod(chance, F.lit(1 << 20)) * F.pow(1 + F.col("size") - F.col("shared"), F.lit(2))
     centre = F.min(F.struct(order, "set", "size", "shared", "group")).alias("centre")
+    met = F.sort_array(F.collect_list(F.struct("times", "b")), asc=False)
     return (rows.join(rows.groupBy("place").agg(centre), "place").where("centre.group != group")
             .where(can_overlap("size", "shared", "centre.size", "centre.shared", percent))
             .groupBy(F.col("set").alias("a"), F.col("centre.set").alias("b")).agg(F.count(F.lit(1)).alias("times"))
-            .groupBy("a").agg(F.max_by("b", F.struct("times", "b")).alias("b")))
+            .groupBy("a").agg(F.slice(met, 1, 1 if turn == 0 else STAR_CENTRES)["b"].alias("b")).select("a", F.explode("b").alias("b")))
 
 
 def remaining_pairs(rows: DataFrame, columns: DataFrame, percent: int) -> DataFrame:
