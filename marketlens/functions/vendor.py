@@ -62,18 +62,28 @@ def parse_date(text) -> Column:
     return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
 
 
+# Digits with an optional sign, decimal point and exponent.  Type suffixes
+# (12.5d), hexadecimal digits, NaN and Infinity are no prices.
+NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def parse_number(text, data_type: str) -> Column:
+    """The decimal number in ``text``, white space around it allowed, else null."""
+    t = strip_ws(text)
+    return F.when(t.rlike(NUMBER_TEXT), t.try_cast(data_type))
+
+
 def parse_double(text) -> Column:
-    """A number with surrounding white space allowed, else null."""
-    return strip_ws(text).try_cast("double")
+    return parse_number(text, "double")
 
 
 def parse_float(text) -> Column:
     """Like ``parse_double`` but as a 32-bit float, as the ingest stores it."""
-    return strip_ws(text).try_cast("float")
+    return parse_number(text, "float")
 
 
 def parse_long(text) -> Column:
-    return strip_ws(text).try_cast("bigint")
+    return parse_number(text, "bigint")
 
 
 def symbol_from_file(file_name="file_name") -> Column:

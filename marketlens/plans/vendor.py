@@ -154,7 +154,8 @@ _LINES = r"""lines AS (
 parsed AS (
   SELECT l.*, f, f[1] AS f0,
          CASE WHEN regexp_full_match(f[1], '\d{4}-\d{2}-\d{2}') THEN try_strptime(f[1], '%Y-%m-%d')::DATE END AS d,
-         TRY_CAST(trim(f[2], ' 	') AS DOUBLE) AS o, TRY_CAST(trim(f[6], ' 	') AS DOUBLE) AS a
+         CASE WHEN regexp_full_match(trim(f[2], ' 	'), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN TRY_CAST(trim(f[2], ' 	') AS DOUBLE) END AS o,
+         CASE WHEN regexp_full_match(trim(f[6], ' 	'), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN TRY_CAST(trim(f[6], ' 	') AS DOUBLE) END AS a
   FROM (SELECT *, string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM lines) l
 ),
 classified AS (

@@ -50,3 +50,11 @@ def test_change_and_factor_rules(spark):
     assert got[1] == (1.0, None, True)
     assert got[2] == (None, None, False) and got[3] == (None, None, False)
     assert got[4] == (0.0, 1.0, False)
+
+
+def test_number_texts(spark):
+    numbers = {"12.5": 12.5, " 7\t": 7.0, "-3": -3.0, "+.5": 0.5, "4.": 4.0, "1e3": 1000.0, "2.5E-1": 0.25}
+    others = ["12.5d", "7f", "0x1p3", "NaN", "nan", "Infinity", "-inf", "1,5", "1 2", "", ".", "e3", "+", "\u0663", None]
+    table = spark.createDataFrame([(t,) for t in [*numbers, *others]], "t string")
+    found = {r.t: (r.d, r.f) for r in table.select("t", V.parse_double("t").alias("d"), V.parse_float("t").alias("f")).collect()}
+    assert found == {t: (v, v) for t, v in numbers.items()} | {t: (None, None) for t in others}
