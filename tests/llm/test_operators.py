@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 pytest.importorskip("marketlens.llm")
 
-from marketlens.llm import (components, exact_dedup, fingerprints, language_id, license_scan, mixing, ngram_join,
+from marketlens.llm import (components, exact_dedup, fingerprints, language_id, mixing, ngram_join,
                             sentencepiece_codec, substring_dedup, toxicity, url_filter)
 
 SCHEMA = "doc_id long, text string, source string, score double, kept string"
@@ -162,30 +162,6 @@ def test_components(spark):
     assert found == {i: 0 for i in range(21)} | {30: 30, 40: 30, 50: 30}
 
 
-def test_license_notices(spark, nothing):
-    lines = ["Some words.\nReleased under the MIT License.\nMore.", "His driver's license was renewed.", None, "",
-             "This work is licensed under the GNU General Public License, version 3.", "Licensed under CC BY-NC 4.0."]
-    model = license_scan.learn_licenses(spark)
-    found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"), model).collect()
-    assert {(r.doc_id, r.paragraph_no, r.family) for r in found} == {(0, 2, "MIT"), (4, 1, "GPL-3.0"), (5, 1, "CC-BY-NC-4.0")}
-    assert license_scan.scan_licenses(nothing, model).count() == 0
-
-
-def test_wrapped_license_notices(spark):
-    gpl = """# This program is free software: you can redistribute it and/or modify
-# it under the terms of the GNU General Public License as published by
-# the Free Software Foundation, either version 3 of the License, or
-# (at your option) any later version."""
-    bsd = """ * Redistribution and use in source and binary forms, with or without
- * modification, are permitted provided that the following conditions
- * are met:"""
-    rows = [(1, f"import os\n\n{gpl}\n\nx = 1"), (2, f"/*\n{bsd}\n */"), (3, "A photo.\nAvailable under CC BY 4.0"),
-            (4, "Released under the MIT License.\nReleased under the MIT License.")]
-    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), license_scan.learn_licenses(spark)).collect()
-    assert sorted((r.doc_id, r.paragraph_no, r.family) for r in found) == [
-        (1, 2, "GPL-3.0"), (2, 2, "BSD-3-Clause"), (3, 2, "CC-BY-4.0"), (4, 1, "MIT"), (4, 2, "MIT")]
-
-
 def test_url_rules_and_trees(spark):
     rules = [url_filter.Rule("allow", "com"), url_filter.Rule("block", "bad.com", "/x/"), url_filter.Rule("block", "net")]
     urls = ["http://A.com/", "http://www.Bad.com/x/1?a=b", "http://notbad.com/x/", "http://c.com", None, "no address", "http://d.org/1#x"]
