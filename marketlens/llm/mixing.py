@@ -87,10 +87,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                     **options) -> DataFrame:
-    """The mix itself: the rows of ``docs``, repeated, cut or left out as :func:`mix_sources` says.
+    """The mix itself: the rows of ``docs``, repeated or left out as :func:`mix_sources` says.
 
-    A cut text keeps its first words and their white space.  Repeated ids are
-    told apart by their row's content.
+    Texts stay whole: one that the mix takes in part is taken if that is at
+    least half of it.  Repeated ids are told apart by their row's content.
     """
     row = F.xxhash64(*[docs[c] for c in (id_col, source_col, text_col)])
     shares = (mix_sources(docs.select(F.struct(docs[id_col], row.alias("row")).alias("doc"),
@@ -99,13 +99,7 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .groupBy("doc_id").agg(F.max(F.struct("copies", "extra", "size")).alias("share")))
     tagged = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"),
                          F.struct(docs[id_col], row.alias("row")).alias("key"))
-    parts = F.split(F.col(f"doc.`{text_col}`"), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    leading = F.when(F.col(f"doc.`{text_col}`").rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
-    words = F.col("share.extra").cast("int") + leading
-    whole = F.array_repeat(F.col(f"doc.`{text_col}`"), F.col("share.copies"))
-    rest = F.when(F.col("share.extra") == 0, F.array().cast("array<string>")).when(
-        F.col("share.extra") == F.col("share.size"), F.array(F.col(f"doc.`{text_col}`"))).otherwise(
-        F.array(F.array_join(F.slice(parts, F.lit(1), words), "")))
+    once_more = (F.col("share.extra") > 0) & (2 * F.col("share.extra") >= F.col("share.size"))
     return (tagged.join(shares, F.col("key").eqNullSafe(F.col("doc_id")))
-            .select("doc", F.explode(F.concat(whole, rest)).alias("part"))
-            .select(*[F.col("part").alias(c) if c == text_col else F.col(f"doc.`{c}`").alias(c) for c in docs.columns]))
+            .select("doc", F.explode(F.sequence(F.lit(0), F.col("share.copies") + once_more.cast("int"))).alias("copy")).where("copy > 0")
+            .select(*[F.col(f"doc.`{c}`").alias(c) for c in docs.columns]))

@@ -43,7 +43,8 @@ def ngram_set(words: np.ndarray, n: int) -> np.ndarray:
 def ngram_rows(docs: DataFrame, n: int) -> DataFrame:
     """Sets by document, and the first block of their columns.
 
-    ``doc_id, size, digest, head, row, alone, common``: ``head`` is the first
+    ``doc_id, mark, size, digest, head, row, alone, common``: ``mark`` tells rows
+    with the same id apart; ``head`` is the first
     half of the digest; ``row`` numbers a set where a batch first has it;
     ``alone`` holds its columns that no other set of the batch has, and the
     batch's first row lists the others in ``common``.  So a frequent column
@@ -72,12 +73,12 @@ def ngram_rows(docs: DataFrame, n: int) -> DataFrame:
             ids = np.arange(number, number + len(batch))
             number += len(batch)
             yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "size": sizes, "digest": digests,
+                "doc_id": batch["doc_id"], "mark": batch["mark"], "size": sizes, "digest": digests,
                 "head": [int.from_bytes(d[:8], "little", signed=True) for d in digests],
                 "row": pd.array(np.where(firsts, ids, -1)), "alone": alone,
                 "common": [found[times > 1] if i == 0 else np.empty(0, np.int64) for i in range(len(batch))]})
 
-    return docs.mapInPandas(rows, "doc_id long, size long, digest binary, head long, row long, "
+    return docs.mapInPandas(rows, "doc_id long, mark long, size long, digest binary, head long, row long, "
                                   "alone array<long>, common array<long>")
 
 
@@ -102,16 +103,10 @@ def full_rows(docs: DataFrame, n: int, heads) -> DataFrame:
     return docs.mapInPandas(rows, "digest binary, size long, grams array<long>")
 
 
-def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id",
-                          text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: ``doc_id, n_shingles, component_id``.
-
-    Two documents are linked when their sets of lower-case word n-grams overlap
-    by ``percent`` of their union or more; ``component_id`` is the smallest id
-    that links lead to, the row's own included.  Null and empty texts have no
-    n-grams and no links.  Rows without an id have links but lend no name.
-    """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
+def grouped_rows(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id, mark, size, component_id, kept`` for each row; one text of each group is kept."""
+    body = F.col(text_col).cast("binary")
+    texts = docs.select(F.col(id_col).alias("doc_id"), body.alias("text"), F.xxhash64(body).alias("mark"))
     rows = stored(ngram_rows(texts, n), "ngram-rows")
     unshared = (rows.where("row >= 0").select("row", F.explode("alone").alias("gram"), F.lit(1).alias("rows"))
                 .unionByName(rows.select(F.lit(-1).cast("long").alias("row"), F.explode("common").alias("gram"), F.lit(2).alias("rows")))
@@ -122,18 +117,37 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col
     sets = stored(full_rows(texts, n, build_filter(partnered)).dropDuplicates(["digest"])
                   .withColumn("set", F.monotonically_increasing_id()), "ngram-sets")
     linked = linked_sets(sets, percent).join(sets.select(F.col("set").alias("node"), "digest"), "node").select("digest", "component")
-    names = (rows.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
-             .join(linked, "digest", "left"))
+    own = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "mark")
+    names = rows.where("size > 0").groupBy("digest").agg(F.min(own).alias("first")).join(linked, "digest", "left")
     lowest = names.where("component is not null").groupBy("component").agg(F.min("first").alias("lowest"))
-    named = names.join(lowest, "component", "left").select("digest", F.coalesce("lowest", "first").alias("component_id"))
-    return (rows.select("doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("digest")).alias("digest"))
+    named = names.join(lowest, "component", "left").select("digest", F.coalesce("lowest", "first").alias("lead"))
+    return (rows.select("doc_id", "mark", "size", F.when(F.col("size") > 0, F.col("digest")).alias("digest"))
             .join(named, "digest", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "mark", "size", F.coalesce("lead.doc_id", "doc_id").alias("component_id"),
+                    (F.col("lead").isNull() | F.col("lead").eqNullSafe(own)).alias("kept")))
+
+
+def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id",
+                          text_col: str = "text") -> DataFrame:
+    """One row per row of ``docs``: ``doc_id, n_shingles, component_id``.
+
+    Two documents are linked when their sets of lower-case word n-grams overlap
+    by ``percent`` of their union or more; ``component_id`` is the smallest id
+    that links lead to, the row's own included.  Null and empty texts have no
+    n-grams and no links.  Rows without an id have links but lend no name.
+    """
+    return grouped_rows(docs, n, percent, id_col, text_col).select("doc_id", F.col("size").alias("n_shingles"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` without those whose group has a smaller id, all columns as they are."""
-    groups = near_duplicate_groups(docs, n, percent, id_col, text_col)
-    later = stored(groups.where("component_id < doc_id").select(F.col("doc_id").alias("_later")).distinct(), "later-copies")
-    return docs.join(later, docs[id_col] == later["_later"], "left_anti")
+    """The rows of ``docs`` with one text of each group, all columns as they are.
+
+    The smallest id stays, and a row without an id only if its group has none.
+    Rows are told apart by id and text, so rows that share an id are judged
+    each; exact copies of a row share its fate.
+    """
+    groups = grouped_rows(docs, n, percent, id_col, text_col)
+    later = stored(groups.where("not kept").select(F.col("doc_id").alias("_later"), F.col("mark").alias("_mark")).distinct(), "later-copies")
+    mark = F.xxhash64(docs[text_col].cast("binary"))
+    return docs.join(later, docs[id_col].eqNullSafe(later["_later"]) & (mark == later["_mark"]), "left_anti")

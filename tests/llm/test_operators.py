@@ -98,10 +98,14 @@ def test_apportionment_equals_highest_quotients(spark, docs, nothing):
     for source, (target, _) in targets.items():
         assert sum(r.taken for r in rows if r.source == source) == pytest.approx(target, abs=300)
     assert sorted(map(str, mixing.mix_sources(docs.repartition(5)).collect())) == sorted(map(str, rows))
-    whole = {r.doc_id: r.text or "" for r in docs.where("doc_id is not null").collect()}
+    times = defaultdict(int)
+    for r in rows:
+        times[r.doc_id] += r.copies + (r.extra > 0 and 2 * r.extra >= r.size)
+    whole = {(r.doc_id, r.text) for r in docs.collect()}
     mixed = mixing.mixed_documents(docs).collect()
-    assert all(whole[r.doc_id].startswith(r.text) for r in mixed if r.doc_id is not None)
-    assert sum(len(split(r.text)) for r in mixed) == pytest.approx(sum(t for t, _ in targets.values()), abs=300)
+    assert all((r.doc_id, r.text) in whole for r in mixed) and mixing.mixed_documents(docs).columns == docs.columns
+    unique = {r.doc_id for r in rows if r.doc_id is not None and sum(x.doc_id == r.doc_id for x in rows) == 1}
+    assert all(sum(r.doc_id == i for r in mixed) == times[i] for i in unique)
     assert mixing.mix_sources(nothing).count() == 0
     # rounding claims to whole seats is what taking the highest quotients gives
     claims = [7.3, 2.6, 0.4, 11.5001]
