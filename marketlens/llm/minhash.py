@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import stored
-from .ngram_join import ngram_set
+from .id_filter import build_filter
+from .ngram_join import full_rows, ngram_set
 from .set_links import linked_sets
 from .words import WordHashes, in_chunks, mix
 
@@ -57,7 +58,7 @@ def band_keys(sketch: np.ndarray) -> np.ndarray:
 
 
 def sketched(texts: DataFrame, n: int) -> DataFrame:
-    """``doc_id, size, digest, bands, grams`` for each row of ``texts`` (``doc_id``, ``text`` in UTF-8)."""
+    """``doc_id, size, digest, head, bands`` for each row of ``texts`` (``doc_id``, ``text`` in UTF-8); ``head`` is half the digest."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
@@ -67,11 +68,12 @@ def sketched(texts: DataFrame, n: int) -> DataFrame:
                 for text in batch["text"][part]:
                     grams = ngram_set(hashes.of((text or b"").lower().split()), n)
                     bands = band_keys(one_permutation_sketch(grams)) if len(grams) else grams
-                    found.append((len(grams), xxhash.xxh128_digest(grams.tobytes()), bands.view(np.int64), grams.view(np.int64)))
-                sizes, digests, bands, grams = zip(*found)
-                yield pd.DataFrame({"doc_id": batch["doc_id"][part], "size": sizes, "digest": digests, "bands": bands, "grams": grams})
+                    digest = xxhash.xxh128_digest(grams.tobytes())
+                    found.append((len(grams), digest, int.from_bytes(digest[:8], "little", signed=True), bands.view(np.int64)))
+                sizes, digests, heads, bands = zip(*found)
+                yield pd.DataFrame({"doc_id": batch["doc_id"][part], "size": sizes, "digest": digests, "head": heads, "bands": bands})
 
-    return texts.mapInPandas(rows, "doc_id long, size long, digest binary, bands array<long>, grams array<long>")
+    return texts.mapInPandas(rows, "doc_id long, size long, digest binary, head long, bands array<long>")
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -87,12 +89,15 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     rows = stored(sketched(texts, n).withColumn("row", F.monotonically_increasing_id()), "sketches")
     # equal sets count once: the row that stands for them, and their smallest id
-    distinct = stored(rows.where("size > 0").groupBy("digest").agg(F.min("row").alias("set"), F.min("doc_id").alias("first")), "distinct-sets")
+    distinct = stored(rows.where("size > 0").groupBy("digest", "head").agg(F.min("row").alias("set"), F.min("doc_id").alias("first")), "distinct-sets")
     entries = (rows.select(F.col("row").alias("set"), "bands").join(distinct.select("set"), "set")
                .select("set", F.explode("bands").alias("place")))
     crowded = entries.groupBy("place").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("place")
     buckets = stored(entries.join(crowded, "place"), "buckets")
-    sets = stored(rows.select(F.col("row").alias("set"), "size", "grams").join(buckets.select("set").distinct(), "set", "left_semi"), "candidate-sets")
+    # only texts that share a bucket are read again for their full sets
+    candidates = distinct.join(buckets.select("set").distinct(), "set").select("digest", "head", "set")
+    sets = stored(full_rows(texts, n, build_filter(candidates.select("head"))).dropDuplicates(["digest"])
+                  .join(candidates, "digest").select("set", "size", "grams"), "candidate-sets")
     named = distinct.join(linked_sets(sets, percent, buckets).withColumnRenamed("node", "set"), "set", "left")
     lowest = named.where("component is not null").groupBy("component").agg(F.min("first").alias("lowest"))
     named = named.join(lowest, "component", "left").select("digest", F.coalesce("lowest", "first").alias("named"))
