@@ -25,17 +25,21 @@ from ..functions.vendor import normalize_symbol
 def read_vendor_files(spark: SparkSession, path: str, symbols=None) -> DataFrame:
     """Lines of every ``*.csv`` below ``path``; only ``symbols`` when given.
 
-    Symbols compare case-insensitively after trimming, as requested names
-    are sometimes lower case.
+    ``symbols`` is a list, or a table with the symbols in its first column.
+    They compare case-insensitively after trimming, as requested names are
+    sometimes lower case.
     """
     files = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
              .text(path, wholetext=True)
              .select("value", F.col("_metadata.file_path").alias("file_path"),
                      F.col("_metadata.file_name").alias("file_name"),
                      F.col("_metadata.file_modification_time").alias("landed_at")))
-    if symbols is not None:
-        wanted = [s.strip().upper() for s in symbols]
-        files = files.where(normalize_symbol(F.regexp_replace("file_name", r"\.csv$", "")).isin(wanted))
+    symbol = normalize_symbol(F.regexp_replace("file_name", r"\.csv$", ""))
+    if isinstance(symbols, DataFrame):
+        wanted = symbols.select(normalize_symbol(symbols.columns[0]).alias("wanted"))
+        files = files.join(wanted, symbol == F.col("wanted"), "left_semi")
+    elif symbols is not None:
+        files = files.where(symbol.isin([s.strip().upper() for s in symbols]))
     # split on newlines; a final newline does not start another line
     body = F.regexp_replace("value", "\n$", "")
     return (files.select(F.xxhash64("file_path").alias("download_id"), "file_name", "landed_at",
