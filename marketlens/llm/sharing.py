@@ -18,5 +18,5 @@ def held(shared: Broadcast):
     """What :func:`share` sent; a worker unpacks it once and keeps what the object caches."""
     box = shared.value
     if "thing" not in box:
-        box["thing"] = pickle.loads(box["pickled"])
+        box["thing"] = pickle.loads(box.pop("pickled"))
     return box["thing"]

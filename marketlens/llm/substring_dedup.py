@@ -35,6 +35,7 @@ WINDOW_WORDS = 13
 PHRASE_WORDS = 4
 CONTEXT_WORDS = 2  # words before a symbol start that decide whether it is one
 LEAST_WINDOW = PHRASE_WORDS + CONTEXT_WORDS + 7
+SETTLED_BYTES = 6_000_000  # text whose windows a task compares at once before it sends them
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -114,7 +115,7 @@ def repeated_windows(texts: DataFrame, length: int, shared) -> DataFrame:
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in (rows[part] for rows in batches for part in in_chunks(rows["text"], SETTLED_BYTES)):
             parts = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 words = hashes.of((text or b"").split())
