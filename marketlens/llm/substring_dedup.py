@@ -35,7 +35,7 @@ WINDOW_WORDS = 13
 PHRASE_WORDS = 4
 CONTEXT_WORDS = 2  # words before a symbol start that decide whether it is one
 LEAST_WINDOW = PHRASE_WORDS + CONTEXT_WORDS + 7
-SETTLED_BYTES = 6_000_000  # text whose windows a task compares at once before it sends them
+SENT_ROWS = 100_000
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -115,25 +115,28 @@ def repeated_windows(texts: DataFrame, length: int, shared) -> DataFrame:
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        for batch in (rows[part] for rows in batches for part in in_chunks(rows["text"], SETTLED_BYTES)):
+        for batch in (rows[part] for rows in batches for part in in_chunks(rows["text"])):
             parts = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for row, text in enumerate(batch["text"]):
                 words = hashes.of((text or b"").split())
                 starts = window_candidates(words, length, held(shared))
                 if len(starts):
-                    parts.append((np.full(len(starts), doc_id), np.full(len(starts), body_number(text)), starts,
+                    parts.append((np.full(len(starts), row, np.int32), starts.astype(np.int32),
                                   ngram_hashes(words, length)[starts], ngram_hashes(mix(words), length)[starts]))
             if not parts:
                 continue
-            ids, bodies, starts, names, checks = map(np.concatenate, zip(*parts))
+            rows, starts, names, checks = map(np.concatenate, zip(*parts))
+            parts.clear()
+            ids = batch["doc_id"].to_numpy()[rows]
+            bodies = np.array([body_number(text or b"") for text in batch["text"]], np.int32)[rows]
             _, group = np.unique(names, return_inverse=True)
             low = np.full(group.max() + 1, NO_ID)
             np.minimum.at(low, group, ids)
             settled = ids > low[group]
             # Settled windows take part under a name of their own, so that they spread over the tasks.
             names = np.where(settled, mix(ids.view(np.uint64) * np.uint64(1 << 20) + starts.astype(np.uint64)), names)
-            for at in range(0, len(ids), 500_000):
-                cut = slice(at, at + 500_000)
+            for at in range(0, len(ids), SENT_ROWS):
+                cut = slice(at, at + SENT_ROWS)
                 yield pd.DataFrame({"name": names[cut].view(np.int64), "check": checks[cut].view(np.int64), "doc_id": ids[cut],
                                     "body": bodies[cut], "start": starts[cut], "settled": settled[cut]})
 
