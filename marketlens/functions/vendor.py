@@ -31,12 +31,13 @@ def _col(c) -> Column:
 
 def strip_cr(line="line") -> Column:
     """The line without a trailing carriage return (files with CRLF ends)."""
-    return F.regexp_replace(_col(line), "\r$", "")
+    text = _col(line)
+    return F.when(text.endswith("\r"), F.regexp_replace(text, "\r$", "")).otherwise(text)
 
 
 def fields(line="line") -> Column:
     """The comma fields of a line with trailing empty fields dropped."""
-    return F.split(F.regexp_replace(_col(line), ",+$", ""), ",", -1)
+    return F.split(F.rtrim(_col(line), F.lit(",")), ",", -1)
 
 
 def field_count(line="line") -> Column:
@@ -77,6 +78,15 @@ def parse_double(text) -> Column:
     return parse_number(text, "double")
 
 
+def parse_doubles(arr: Column, *indexes: int) -> Column:
+    """The numbers in these fields of a ``fields`` array, as an array.
+
+    One expression for them all: written out for every field, the code that
+    Spark generates grows too long for the JVM to compile it.
+    """
+    return F.transform(F.array(*[field(arr, i) for i in indexes]), parse_double)
+
+
 def parse_float(text) -> Column:
     """Like ``parse_double`` but as a 32-bit float, as the ingest stores it."""
     return parse_number(text, "float")

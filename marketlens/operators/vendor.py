@@ -48,12 +48,17 @@ def tag_symbols(lines: DataFrame) -> DataFrame:
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Add the parsed pieces every rule needs: fields, date, open, adj_close."""
-    arr = V.fields("line")
-    return (lines.withColumn("_f", arr)
-            .withColumn("_date", V.parse_date(V.field(F.col("_f"), 0)))
-            .withColumn("_open", V.parse_double(V.field(F.col("_f"), 1)))
-            .withColumn("_adj", V.parse_double(V.field(F.col("_f"), 5))))
+    """Add the parsed pieces every rule needs: fields, date, open, adj_close.
+
+    As plain columns, Spark would put these expressions into each rule that
+    uses them and so split and parse a line many times over.  What a generator
+    returns (here one row for each line) is computed once.
+    """
+    f = F.col("_f")
+    pieces = F.struct(V.parse_date(V.field(f, 0)).alias("_date"), V.parse_doubles(f, 1, 5).alias("_prices"))
+    return (lines.select("*", F.explode(F.array(V.fields("line"))).alias("_f"))
+            .select("*", F.inline(F.array(pieces)))
+            .withColumns({"_open": F.col("_prices")[0], "_adj": F.col("_prices")[1]}).drop("_prices"))
 
 
 def reject_reason(check_range: bool = True) -> Column:
@@ -128,13 +133,13 @@ def parse_bars(lines: DataFrame, downloads: DataFrame) -> DataFrame:
     parsed = with_fields(distinct_lines(lines)).withColumn("reason", reject_reason(False))
     f = F.col("_f")
     return (parsed.where(F.col("reason").isNull()).join(d, "download_id", "left")
+            .withColumn("_more", V.parse_doubles(f, 2, 3, 4, 7, 8))
             .select("download_id", "line_no", V.symbol_from_file("file_name").alias("symbol"), "requested_at",
                     F.col("_date").alias("trade_date"), F.col("_open").alias("open"),
-                    V.parse_double(V.field(f, 2)).alias("high"), V.parse_double(V.field(f, 3)).alias("low"),
-                    V.parse_double(V.field(f, 4)).alias("close"), F.col("_adj").alias("adj_close"),
+                    F.col("_more")[0].alias("high"), F.col("_more")[1].alias("low"),
+                    F.col("_more")[2].alias("close"), F.col("_adj").alias("adj_close"),
                     V.parse_long(V.field(f, 6)).alias("volume"),
-                    V.parse_double(V.field(f, 7)).alias("dividend_amount"),
-                    V.parse_double(V.field(f, 8)).alias("split_coefficient")))
+                    F.col("_more")[3].alias("dividend_amount"), F.col("_more")[4].alias("split_coefficient")))
 
 
 def parse_bars_strict(lines: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 
 from marketlens.operators import bars as B
+from marketlens.operators import vendor as VO
 
 
 def plan(df) -> str:
@@ -21,3 +22,12 @@ def test_distinct_values_are_counted_for_repeated_bars_only(spark):
     found = B.duplicate_bars(spark.createDataFrame(rows, "symbol string, trade_date date, adj_close double, loaded_at timestamp"))
     assert {tuple(r)[:5] for r in found.collect()} == {("AAA", day, 3, 2, 2), (None, day, 2, 1, 0)}
     assert 0 < plan(found).find("Expand") < plan(found).find("Join LeftSemi")
+
+
+def test_a_line_is_split_once(spark):
+    lines = spark.createDataFrame([(1, "AAA.csv", 1, "2020-01-02,1.0,3,x,2,2.5,100,0,1,,\r", dt.datetime(2020, 1, 3))],
+                                  "download_id bigint, file_name string, line_no int, line string, landed_at timestamp")
+    log = spark.createDataFrame([(1, dt.datetime(2020, 1, 3))], "download_id bigint, requested_at timestamp")
+    bars = VO.parse_bars(lines, log)
+    assert tuple(bars.first())[5:] == (1.0, 3.0, None, 2.0, 2.5, 100, 0.0, 1.0)
+    assert plan(bars).count("split(") == 1
