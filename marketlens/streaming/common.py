@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+BATCH_BYTES = 1 << 30
+
 
 def file_source_path(path: str) -> str:
     """A path a file stream source accepts.
@@ -18,11 +20,18 @@ def file_source_path(path: str) -> str:
 
 
 def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the rows of parquet files landing under ``path``."""
+    """A stream of the rows of parquet files landing under ``path``.
+
+    Without a number of files, a batch takes files of up to ``BATCH_BYTES``.
+    Each batch has a cost of its own, so a backlog of many small files is
+    caught up in few batches.
+    """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(file_source_path(path))
 
 

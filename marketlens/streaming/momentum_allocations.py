@@ -110,5 +110,5 @@ def stream_momentum_allocations(spark: SparkSession, tables_dir: str, work_path:
     base = work_path or scratch_path(spark, "momentum_stream")
     panel, log = f"{base}/panel", f"{base}/allocations"
     run_until_caught_up(start_momentum_allocations(spark, table_path(tables_dir, "daily_bars"), panel, log,
-                                                   f"{base}/checkpoint", daily_budget))
+                                                   f"{base}/checkpoint", daily_budget, max_files_per_trigger=None))
     return read_allocations(spark, panel, log, trading_window)

@@ -6,15 +6,30 @@ All bars and vendor lines here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
+
+import pytest
 
 from marketlens.operators import bars as B
 from marketlens.operators import vendor as VO
+from marketlens.streaming import momentum_allocations
 
 
 def plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+@pytest.mark.parametrize("job,table", [
+    (momentum_allocations.stream_momentum_allocations, "daily_bars")], ids=lambda x: getattr(x, "__name__", x))
+def test_many_small_files_are_caught_up_in_one_batch(spark, small_dir, tmp_path, job, table):
+    tables, work = tmp_path / "tables", tmp_path / "work"
+    for name in {table, "downloads"}:
+        rows = spark.read.parquet(os.path.join(small_dir, f"{name}.parquet"))
+        rows.repartition(3).write.parquet(str(tables / f"{name}.parquet"))
+    assert job(spark, str(tables), str(work)).count() > 0
+    assert [x.name for x in (work / "checkpoint" / "commits").iterdir() if x.name.isdigit()] == ["0"]
+
+
 def test_distinct_values_are_counted_for_repeated_bars_only(spark):
     day, early, late = dt.date(2020, 1, 2), dt.datetime(2020, 1, 2), dt.datetime(2020, 1, 3)
     rows = [("AAA", day, 1.0, early), ("AAA", day, 2.0, late), ("AAA", day, 2.0, late), ("BBB", day, 1.0, early),
