@@ -43,5 +43,6 @@ def stream_bar_upserts(spark: SparkSession, tables_dir: str, work_path: str | No
     """Stream the bar table into an upserted panel and return the panel."""
     base = work_path or scratch_path(spark, "bar_upserts")
     panel = f"{base}/panel"
-    run_until_caught_up(start_bar_upserts(spark, table_path(tables_dir, "daily_bars"), panel, f"{base}/checkpoint"))
+    run_until_caught_up(start_bar_upserts(spark, table_path(tables_dir, "daily_bars"), panel, f"{base}/checkpoint",
+                                           max_files_per_trigger=None))
     return read_panel(spark, panel)
