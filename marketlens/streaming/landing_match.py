@@ -67,7 +67,7 @@ def unmatched_landing_stream(spark: SparkSession, tables_dir: str, work_path: st
     """Stream landed lines and the download log; return requests without lines and lines without a request."""
     base = work_path or scratch_path(spark, "landing_match")
     for query in start_landing_match(spark, table_path(tables_dir, "vendor_lines"), table_path(tables_dir, "downloads"),
-                                     f"{base}/state", f"{base}/checkpoint"):
+                                     f"{base}/state", f"{base}/checkpoint", max_files_per_trigger=None):
         run_until_caught_up(query)
     return read_unmatched(spark, f"{base}/state")
 

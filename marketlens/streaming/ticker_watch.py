@@ -74,7 +74,7 @@ def silent_ticker_alerts(spark: SparkSession, tables_dir: str, work_path: str |
     """Stream the download log and return the alerts for tickers without a good download for a year."""
     base = work_path or scratch_path(spark, "ticker_watch")
     run_until_caught_up(start_ticker_watch(spark, table_path(tables_dir, "downloads"), lambda: read_table(spark, tables_dir, "tickers"),
-                                           f"{base}/state", f"{base}/checkpoint"))
+                                           f"{base}/state", f"{base}/checkpoint", max_files_per_trigger=None))
     return read_alerts(spark, f"{base}/state")
 
 

@@ -78,5 +78,5 @@ def stream_ingest_vendor_lines(spark: SparkSession, tables_dir: str, work_path:
     store = f"{base}/store"
     run_until_caught_up(start_vendor_ingest(spark, table_path(tables_dir, "vendor_lines"),
                                             lambda: read_table(spark, tables_dir, "downloads"),
-                                            f"{base}/state", store, f"{base}/checkpoint"))
+                                            f"{base}/state", store, f"{base}/checkpoint", max_files_per_trigger=None))
     return read_store_rows(spark, store)

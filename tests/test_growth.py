@@ -12,7 +12,7 @@ import pytest
 
 from marketlens.operators import bars as B
 from marketlens.operators import vendor as VO
-from marketlens.streaming import bar_upserts, momentum_allocations
+from marketlens.streaming import bar_upserts, momentum_allocations, vendor_ingest
 
 
 def plan(df) -> str:
@@ -21,7 +21,8 @@ def plan(df) -> str:
 
 @pytest.mark.parametrize("job,table", [
     (momentum_allocations.stream_momentum_allocations, "daily_bars"),
-    (bar_upserts.stream_bar_upserts, "daily_bars")], ids=lambda x: getattr(x, "__name__", x))
+    (bar_upserts.stream_bar_upserts, "daily_bars"),
+    (vendor_ingest.stream_ingest_vendor_lines, "vendor_lines")], ids=lambda x: getattr(x, "__name__", x))
 def test_many_small_files_are_caught_up_in_one_batch(spark, small_dir, tmp_path, job, table):
     tables, work = tmp_path / "tables", tmp_path / "work"
     for name in {table, "downloads"}:
