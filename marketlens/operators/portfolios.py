@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_SYMBOLS = 128
+BLOCK_SYMBOLS = 512
 PACKAGE_SIZE = 4
 
 
@@ -33,6 +33,8 @@ def return_correlations(returns: DataFrame, least_days: int = 20, block_symbols:
     Symbols are cut into blocks of about ``block_symbols``, and one task
     multiplies the returns of two blocks.  So a task holds at most two blocks
     of one number per trading day, and no row per pair and day is ever made.
+    A symbol's returns are sent once for each block, so larger blocks send less;
+    two blocks of 512 symbols over 20 years take about 200 MB.
     The correlation is null where a symbol's common returns are all equal.
     """
     blocks = max(1, -(-returns.select("symbol").distinct().count() // block_symbols))

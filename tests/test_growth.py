@@ -7,10 +7,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.operators import bars as B
+from marketlens.operators import portfolios as P
 from marketlens.operators import vendor as VO
 from marketlens.streaming import bar_upserts, momentum_allocations, vendor_ingest
 
@@ -20,8 +23,8 @@ def plan(df) -> str:
 
 
 @pytest.mark.parametrize("job,table", [
-    (momentum_allocations.stream_momentum_allocations, "daily_bars"),
     (bar_upserts.stream_bar_upserts, "daily_bars"),
+    (momentum_allocations.stream_momentum_allocations, "daily_bars"),
     (vendor_ingest.stream_ingest_vendor_lines, "vendor_lines")], ids=lambda x: getattr(x, "__name__", x))
 def test_many_small_files_are_caught_up_in_one_batch(spark, small_dir, tmp_path, job, table):
     tables, work = tmp_path / "tables", tmp_path / "work"
@@ -41,6 +44,14 @@ def test_distinct_values_are_counted_for_repeated_bars_only(spark):
     assert 0 < plan(found).find("Expand") < plan(found).find("Join LeftSemi")
 
 
+def test_returns_of_a_few_hundred_symbols_are_sent_once(spark):
+    returns = spark.range(300 * 20).select(F.format_string("S%03d", F.col("id") % 300).alias("symbol"),
+                                           (F.col("id") / 300).cast("int").alias("day_rank"), F.rand(1).alias("day_return"))
+    found = P.return_correlations(returns)
+    assert re.search(r"pmod\(xxhash64\(symbol#\d+, 42\), 1\) AS block", plan(found))
+    assert found.count() == 300 * 299 / 2
+
+
 def test_a_line_is_split_once(spark):
     lines = spark.createDataFrame([(1, "AAA.csv", 1, "2020-01-02,1.0,3,x,2,2.5,100,0,1,,\r", dt.datetime(2020, 1, 3))],
                                   "download_id bigint, file_name string, line_no int, line string, landed_at timestamp")
