@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from marketlens.operators import bars as B
 from marketlens.operators import portfolios as P
 from marketlens.operators import vendor as VO
+from marketlens.plans import vendor
+from marketlens.sources.report_files import read_reports, write_reports
 from marketlens.streaming import bar_upserts, momentum_allocations, vendor_ingest
 
 
@@ -59,3 +61,26 @@ def test_a_line_is_split_once(spark):
     bars = VO.parse_bars(lines, log)
     assert tuple(bars.first())[5:] == (1.0, 3.0, None, 2.0, 2.5, 100, 0.0, 1.0)
     assert plan(bars).count("split(") == 1
+
+
+def test_backtests_on_the_store_do_not_parse_its_text_again(spark, small_dir):
+    assert "split(" not in plan(vendor.store_momentum_backtest(spark, small_dir))
+
+
+def test_reports_follow_from_the_backtest_on_the_store(spark, small_dir, tmp_path):
+    os.symlink(os.path.join(small_dir, "vendor_lines.parquet"), tmp_path / "vendor_lines.parquet")
+    os.symlink(os.path.join(small_dir, "downloads.parquet"), tmp_path / "downloads.parquet")
+    (spark.createDataFrame([("a", dt.datetime(2020, 1, 1), 20.0, 300)],
+                           "scenario_id string, created_at timestamp, daily_budget double, trading_window int")
+     .write.parquet(str(tmp_path / "scenarios.parquet")))
+    report = {r.line_no: r.value for r in vendor.vendor_scenario_reports(spark, str(tmp_path)).collect()}
+    alone = vendor.store_momentum_backtest(spark, small_dir, 20.0, 300).first()
+    assert len(report) == 8 and alone.gross_return > 0
+    assert (report[2], report[3]) == pytest.approx((alone.invested, alone.gross_return))
+
+
+def test_reports_are_written_by_several_tasks(spark, tmp_path):
+    report = spark.range(40).select(F.col("id").cast("string").alias("scenario_id"), F.lit(1).alias("line_no"), F.lit("x").alias("line"))
+    write_reports(report, str(tmp_path / "reports"))
+    assert len({x.name[:10] for x in (tmp_path / "reports").glob("scenario_id=*/part-*")}) > 1
+    assert read_reports(spark, str(tmp_path / "reports")).count() == 40
